@@ -26,9 +26,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Whitespace removed around exported text: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing whitespace, tabs and newlines included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def null_if_missing(c: str | Column) -> Column:
@@ -45,6 +49,15 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS)
     Impossible dates such as 2024-02-30 and unreadable text give null.
     """
     trimmed = strip_space(_col(c))
+    if list(formats) == TIMESTAMP_FORMATS:
+        # Only one of the three layouts can match a given text: a '/' third
+        # character means month first, ten characters mean a bare date.  So
+        # each value is parsed once, and never with a layout bound to fail.
+        parsed = F.when(F.substring(trimmed, 3, 1) == "/",
+                        F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[2]))) \
+            .when(F.length(trimmed) == 10, F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[1]))) \
+            .otherwise(F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[0])))
+        return parsed.cast("timestamp_ntz")
     parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats]
     return F.coalesce(*parsed).cast("timestamp_ntz")
 

@@ -1,9 +1,11 @@
 """The cleaned feature table that every analysis reads.
 
-Survey waves are a short, fixed list of closed intervals, so placing an
-answer in its wave is an ordered ``CASE WHEN`` chain compiled into the scan:
-no join and no shuffle.  The only shuffle in the feature table is the
-removal of exported copies, hashed on ``response_id``, which is uniform.
+Survey waves are a short, fixed list of closed intervals.  Placing an answer
+in its wave is a broadcast interval join against that list (checked to be
+short): no shuffle, and the parsed answer time is computed once per row
+rather than once per wave boundary.  The only shuffle in the feature table
+is the removal of exported copies, hashed on ``response_id``, which is
+uniform.
 """
 
 from __future__ import annotations
@@ -74,13 +76,40 @@ def wave_of(ts: Column, waves: Sequence[Wave], include_end_day: bool = False):
     return name, order.cast("int")
 
 
+def wave_table(spark, waves: Sequence[Wave], include_end_day: bool = False) -> DataFrame:
+    """The wave list as a small table of zone-less bounds, for an interval join."""
+    rows = []
+    for w in waves:
+        end = dt.datetime.combine(w.end, dt.time())
+        if include_end_day:
+            end = end + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
+        rows.append((w.name, w.order, dt.datetime.combine(w.start, dt.time()).strftime("%Y-%m-%d %H:%M:%S.%f"),
+                     end.strftime("%Y-%m-%d %H:%M:%S.%f")))
+    df = spark.createDataFrame(rows, "_wave string, _wave_order int, _start string, _end string")
+    return df.select("_wave", "_wave_order", F.col("_start").cast("timestamp_ntz").alias("_start"),
+                     F.col("_end").cast("timestamp_ntz").alias("_end"))
+
+
+def place_in_waves(df: DataFrame, waves: Sequence[Wave], ts: str = "responded_at",
+                   include_end_day: bool = False) -> DataFrame:
+    """Add ``wave`` and ``wave_order``: the wave whose closed interval holds ``ts``, else 'Other'.
+
+    Waves do not overlap, so at most one matches.  The wave list is
+    broadcast; it holds a handful of rows (its size is checked on reading).
+    """
+    table = F.broadcast(wave_table(df.sparkSession, waves, include_end_day))
+    cond = (F.col(ts) >= F.col("_start")) & (F.col(ts) <= F.col("_end"))
+    joined = df.join(table, cond, "left")
+    return joined.withColumns({"wave": F.coalesce(F.col("_wave"), F.lit("Other")),
+                               "wave_order": F.col("_wave_order").cast("int")}) \
+        .drop("_wave", "_wave_order", "_start", "_end")
+
+
 def assign_waves(responses: DataFrame, waves: DataFrame) -> DataFrame:
     """Every dated answer, once, with its survey wave or 'Other'."""
-    wave_list = collect_waves(waves)
-    wave, order = wave_of(F.col("responded_at"), wave_list)
-    return responses.filter(F.col("responded_at").isNotNull()) \
-        .select("response_id", wave.alias("wave"), order.alias("wave_order")) \
+    dated = responses.filter(F.col("responded_at").isNotNull()).select("response_id", "responded_at") \
         .dropDuplicates(["response_id"])
+    return place_in_waves(dated, collect_waves(waves)).select("response_id", "wave", "wave_order")
 
 
 def floor_days(start: str | Column, end: str | Column) -> Column:
@@ -122,13 +151,12 @@ def feature_rows(responses: DataFrame, wave_list: Sequence[Wave], include_end_da
     lender respondents (a missing user type stays).  Works on batch and
     streaming frames alike; copies are not removed here.
     """
-    wave, order = wave_of(F.col("responded_at"), wave_list, include_end_day)
     dated = responses.filter(F.col("score").isNotNull()
                              & F.col("responded_at").isNotNull()
-                             & F.col("account_started_at").isNotNull())
-    placed = dated.withColumns({"wave": wave, "wave_order": order})
-    population = placed.filter((F.col("wave") != "Other")
-                               & ~F.col("user_type").eqNullSafe(F.lit("Lender")))
+                             & F.col("account_started_at").isNotNull()
+                             & ~F.col("user_type").eqNullSafe(F.lit("Lender")))
+    population = place_in_waves(dated, wave_list, "responded_at", include_end_day) \
+        .filter(F.col("wave_order").isNotNull())
     db = database_number(F.col("user_ref"))
     return population.select(
         "response_id", "score", "responded_at", "account_started_at", "wave", "wave_order",

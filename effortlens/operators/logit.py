@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from effortlens.functions.distributions import chi2_upper, normal_two_sided
 from effortlens.functions.ordering import running_totals
-from effortlens.session import checkpoint_dir
+from effortlens.session import materialize
 
 # Account covariates of the churn models.
 CHURN_COVARIATES = ["account_age", "leads_per_seat", "seats", "leads", "logins", "page_views_30d",
@@ -115,9 +115,6 @@ def fit_logit(df: DataFrame, label: str, covariates: Sequence[str]) -> LogitFit:
         ll = pos * math.log(p) + (n - pos) * math.log(1 - p)
         return LogitFit(terms, [coef0] + [None] * len(covariates), [se0] + [None] * len(covariates),
                         True, False, 1, ll, ll, n, dropped, None, used)
-    # Each iteration is a pass over the rows: materialise them once in the shared checkpoint folder.
-    checkpoint_dir(df.sparkSession)
-    data = data.checkpoint(eager=True)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, maxIter=MAX_ITER,
                                       tol=1e-10, fitIntercept=True, labelCol="_y", featuresCol="_x")
     try:
@@ -197,7 +194,9 @@ def impute_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def propensity_scores(labelled: DataFrame, covariates: Sequence[str] = CHURN_COVARIATES):
     """(per-row propensities, term table, fit summary) of churn on mean-imputed covariates."""
     spark = labelled.sparkSession
-    rows = impute_means(labelled.select("response_id", "match_no", "churned", *covariates), covariates)
+    # The fit passes over the rows once per iteration, then scores them: materialise them once.
+    rows = materialize(impute_means(labelled.select("response_id", "match_no", "churned", *covariates),
+                                    covariates))
     fit = fit_logit(rows, "churned", covariates)
     scored = predict(fit, rows, "propensity") if fit.ok else rows.withColumn("propensity", F.lit(None).cast("double"))
     out = scored.select("response_id", "match_no", "churned", F.col("propensity").cast("double"))
@@ -218,10 +217,9 @@ def churn_logit(labelled: DataFrame, covariates: Sequence[str] = CHURN_COVARIATE
     """
     spark = labelled.sparkSession
     terms = [score] + list(covariates)
-    rows = complete_cases(labelled, terms)
+    rows = materialize(complete_cases(labelled, terms).select("response_id", "match_no", "churned", *terms))
     fit = fit_logit(rows, "churned", terms)
-    probs = predict(fit, rows.select("response_id", "match_no", "churned", *terms), "p") \
-        .select("response_id", "match_no", "churned", "p")
+    probs = materialize(predict(fit, rows, "p").select("response_id", "match_no", "churned", "p"))
     return term_table(spark, fit), fit_summary(spark, fit), probs
 
 
@@ -286,8 +284,8 @@ def roc_curve(probs: DataFrame, label: str = "churned", p: str = "p") -> DataFra
     are running totals in descending probability order, computed by range
     so no single task holds the whole curve.
     """
-    per_value = probs.filter(F.col(p).isNotNull()).groupBy(F.col(p).alias("threshold")).agg(
-        F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
+    per_value = materialize(probs.filter(F.col(p).isNotNull()).groupBy(F.col(p).alias("threshold")).agg(
+        F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg")))
     totals = per_value.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = (totals["P"] or 0), (totals["N"] or 0)
     spark = probs.sparkSession

@@ -21,7 +21,7 @@ from effortlens.sources.responses import backfill_site_id, cleaning_audit, read_
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed answer export."""
-    return read_responses(tables.read_table(spark, data_dir, tables.RESPONSES))
+    return read_responses(tables.read_table(spark, data_dir, tables.RESPONSES, spread_key="response_id"))
 
 
 def waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +164,12 @@ def _ad_joined(spark, data_dir):
     return join_ad_spend(features(spark, data_dir), ad_spend(spark, data_dir))
 
 
+def _ad_joined_once(spark, data_dir):
+    """The joined ad rows, materialised for jobs that aggregate them several times."""
+    from effortlens.session import materialize
+    return materialize(_ad_joined(spark, data_dir))
+
+
 def run_join_ad_spend(spark, data_dir):
     return _ad_joined(spark, data_dir)
 
@@ -186,7 +192,7 @@ def run_bin_equal_width(spark, data_dir):
 def run_bin_quantile(spark, data_dir):
     from effortlens.operators.ad_spend import advertising_rows
     from effortlens.operators.binning import bin_quantile
-    return bin_quantile(advertising_rows(_ad_joined(spark, data_dir)), "cost", 5)
+    return bin_quantile(advertising_rows(_ad_joined_once(spark, data_dir)), "cost", 5)
 
 
 def run_bin_brackets(spark, data_dir):
@@ -197,22 +203,22 @@ def run_bin_brackets(spark, data_dir):
 
 def run_spend_quintile_analysis(spark, data_dir):
     from effortlens.operators.ad_spend import spend_quintile_analysis
-    return spend_quintile_analysis(_ad_joined(spark, data_dir))
+    return spend_quintile_analysis(_ad_joined_once(spark, data_dir))
 
 
 def run_spend_bracket_analysis(spark, data_dir):
     from effortlens.operators.ad_spend import spend_bracket_analysis
-    return spend_bracket_analysis(_ad_joined(spark, data_dir))
+    return spend_bracket_analysis(_ad_joined_once(spark, data_dir))
 
 
 def run_efficiency_vs_population(spark, data_dir):
     from effortlens.operators.ad_spend import efficiency_vs_population
-    return efficiency_vs_population(_ad_joined(spark, data_dir), ad_spend(spark, data_dir))
+    return efficiency_vs_population(_ad_joined_once(spark, data_dir), ad_spend(spark, data_dir))
 
 
 def run_efficiency_among_respondents(spark, data_dir):
     from effortlens.operators.ad_spend import efficiency_among_respondents
-    return efficiency_among_respondents(_ad_joined(spark, data_dir))
+    return efficiency_among_respondents(_ad_joined_once(spark, data_dir))
 
 
 def run_ad_spend_study(spark, data_dir):
@@ -270,6 +276,11 @@ def labelled(spark, data_dir):
     return label_churn(features(spark, data_dir), churn(spark, data_dir))
 
 
+def labelled_once(spark, data_dir):
+    from effortlens.session import materialize
+    return materialize(labelled(spark, data_dir))
+
+
 def run_label_churn(spark, data_dir):
     return labelled(spark, data_dir)
 
@@ -301,7 +312,7 @@ def run_churn_by_score_band(spark, data_dir):
 
 def run_score_by_churn(spark, data_dir):
     from effortlens.operators.churn import score_by_churn
-    return score_by_churn(labelled(spark, data_dir))
+    return score_by_churn(labelled_once(spark, data_dir))
 
 
 def run_encode_covariates(spark, data_dir):
@@ -347,17 +358,17 @@ def run_matched_outcomes(spark, data_dir):
 
 def run_churn_logit(spark, data_dir):
     from effortlens.operators.logit import churn_logit
-    return churn_logit(labelled(spark, data_dir))[0]
+    return churn_logit(labelled_once(spark, data_dir))[0]
 
 
 def run_classification_report(spark, data_dir):
     from effortlens.operators.logit import churn_logit, classification_report
-    return classification_report(churn_logit(labelled(spark, data_dir))[2])
+    return classification_report(churn_logit(labelled_once(spark, data_dir))[2])
 
 
 def run_roc_curve(spark, data_dir):
     from effortlens.operators.logit import churn_logit, roc_curve
-    return roc_curve(churn_logit(labelled(spark, data_dir))[2])
+    return roc_curve(churn_logit(labelled_once(spark, data_dir))[2])
 
 
 def run_churn_study(spark, data_dir):
@@ -386,7 +397,8 @@ def run_segment_trends(spark, data_dir):
 def _sweep(spark, data_dir):
     from effortlens.operators.binning import add_equal_width_bins
     from effortlens.operators.stability import stability_sweep
-    return stability_sweep(add_equal_width_bins(features(spark, data_dir)))
+    from effortlens.session import materialize
+    return stability_sweep(add_equal_width_bins(materialize(features(spark, data_dir))))
 
 
 def run_stability_study(spark, data_dir):
@@ -423,13 +435,15 @@ def run_score_driver_model(spark, data_dir):
 
 def run_cross_validate(spark, data_dir):
     from effortlens.operators.modeling import cross_validate, model_rows
-    return cross_validate(model_rows(features(spark, data_dir))).select("fold", "rows", "rmse")
+    from effortlens.session import materialize
+    return cross_validate(materialize(model_rows(features(spark, data_dir)))).select("fold", "rows", "rmse")
 
 
 def _fitted(spark, data_dir):
     from effortlens.operators.modeling import fit_forest, model_rows, split_holdout
     from effortlens.session import work_dir
-    rows = model_rows(features(spark, data_dir))
+    from effortlens.session import materialize
+    rows = materialize(model_rows(features(spark, data_dir)))
     train, _ = split_holdout(rows)
     model = fit_forest(train)
     path = f"{work_dir(spark, 'forest')}/model"

@@ -77,3 +77,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a reused intermediate to the shared checkpoint folder and cut its lineage.
+
+    Later actions read the written files instead of recomputing the plan
+    from the raw exports, and a lost executor costs a re-read, not a rerun.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -3,7 +3,11 @@
 import pytest
 
 from effortlens.operators import feature_sql as fs
+from effortlens.operators import ad_spend_sql as ad
+from effortlens.operators import churn_sql as cs
+from effortlens.operators import inference_sql as isql
 from effortlens.operators import profile_sql as ps
+from effortlens.operators import stability_sql as ss
 from effortlens.plans import jobs
 from compare import assert_same
 from conftest import duck
@@ -31,6 +35,25 @@ CASES = [
     ("category_flows", jobs.run_category_flows, ps.CATEGORY_FLOWS_SQL),
     ("top_regions", jobs.run_top_regions, ps.TOP_REGIONS_SQL),
     ("top_sites_by_responses", jobs.run_top_sites_by_responses, ps.TOP_SITES_BY_RESPONSES_SQL),
+    ("dataset_overview", jobs.run_dataset_overview, cs.DATASET_OVERVIEW_SQL),
+    ("join_ad_spend", jobs.run_join_ad_spend, ad.JOIN_AD_SPEND_SQL),
+    ("ad_spend_coverage", jobs.run_ad_spend_coverage, ad.AD_SPEND_COVERAGE_SQL),
+    ("regional_summary", jobs.run_regional_summary, ad.REGIONAL_SUMMARY_SQL),
+    ("bin_brackets", jobs.run_bin_brackets, ad.BIN_BRACKETS_SQL),
+    ("bin_quantile", jobs.run_bin_quantile, ad.BIN_QUANTILE_SQL),
+    ("ad_spend_study", jobs.run_ad_spend_study, ad.AD_SPEND_STUDY_SQL),
+    ("target_correlations", jobs.run_target_correlations, isql.TARGET_CORRELATIONS_SQL),
+    ("content_correlations", jobs.run_content_correlations, isql.CONTENT_CORRELATIONS_SQL),
+    ("label_churn", jobs.run_label_churn, cs.LABEL_CHURN_SQL),
+    ("churn_match_audit", jobs.run_churn_match_audit, cs.CHURN_MATCH_AUDIT_SQL),
+    ("duplicate_matches", jobs.run_duplicate_matches, cs.DUPLICATE_MATCHES_SQL),
+    ("time_to_churn", jobs.run_time_to_churn, cs.TIME_TO_CHURN_SQL),
+    ("churn_by_horizon", jobs.run_churn_by_horizon, cs.CHURN_BY_HORIZON_SQL),
+    ("churn_by_score_band", jobs.run_churn_by_score_band, cs.CHURN_BY_SCORE_BAND_SQL),
+    ("score_by_churn", jobs.run_score_by_churn, cs.SCORE_BY_CHURN_SQL),
+    ("segment_wave_cells", jobs.run_segment_wave_cells, ss.SEGMENT_WAVE_CELLS_SQL),
+    ("stability_basic", jobs.run_stability_basic, ss.STABILITY_BASIC_SQL),
+    ("segment_trends", jobs.run_segment_trends, ss.SEGMENT_TRENDS_SQL),
 ]
 
 
