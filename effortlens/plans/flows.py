@@ -68,7 +68,8 @@ def churn_study(features: DataFrame, churn_rows: DataFrame, work: str, k: int =
     out = FlowResult(terms)
     out.tables.update({
         "propensity_terms": p_terms, "propensity_fit": p_fit, "matched_sample": sample,
-        "matched_outcomes": matching.matched_outcomes(sample), "logit_fit": fit,
+        "matched_outcomes": matching.matched_outcomes(sample),
+        "matched_density": matching.matched_density(sample), "logit_fit": fit,
         "classification_report": logit.classification_report(probs), "roc_curve": logit.roc_curve(probs),
     })
     return out
@@ -80,6 +81,7 @@ def stability_study(features: DataFrame, work: str, combos=None, n_extremes: int
     binned = binning.add_equal_width_bins(features)
     sweep = persist(stability.stability_sweep(binned, combos), work, "stability_sweep")
     out = FlowResult(sweep)
+    out.paths["sweep"] = f"{work.rstrip('/')}/stability_sweep"
     out.tables.update({
         "extremes": stability.stability_extremes(sweep, n_extremes),
         "drivers": stability.stability_drivers(sweep, combos),

@@ -59,16 +59,22 @@ def run_assign_waves(spark, data_dir):
     return feat.assign_waves(responses(spark, data_dir), waves(spark, data_dir))
 
 
+def _written(spark, df, name):
+    """Write a job's table under a fresh work folder and return it read back."""
+    from effortlens.session import work_dir
+    return tables.write_parquet(df, f"{work_dir(spark, name)}/{name}")
+
+
 def run_feature_table(spark, data_dir):
-    return features(spark, data_dir)
+    return _written(spark, features(spark, data_dir), "features")
 
 
 def run_ad_spend_load(spark, data_dir):
-    return ad_spend(spark, data_dir)
+    return _written(spark, ad_spend(spark, data_dir), "ad_spend")
 
 
 def run_cancellation_load(spark, data_dir):
-    return churn(spark, data_dir)
+    return _written(spark, churn(spark, data_dir), "churn")
 
 
 # Profiles
@@ -282,7 +288,7 @@ def labelled_once(spark, data_dir):
 
 
 def run_label_churn(spark, data_dir):
-    return labelled(spark, data_dir)
+    return _written(spark, labelled(spark, data_dir), "labelled")
 
 
 def run_churn_match_audit(spark, data_dir):
