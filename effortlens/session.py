@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,39 @@ def build_session(master: str | None = None, app_name: str = "effortlens",
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions are pickled by reference to
+    their module, so every worker must be able to import the package.  Once
+    per application, the package is zipped on the driver and added with
+    ``addPyFile``, which is what ``--py-files`` does at submit time.  Set
+    ``effortlens.shipPackage=false`` where the package is already installed
+    on the workers.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    if sc.getConf().get("effortlens.shipPackage", "true").lower() == "false":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), "effortlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+
+
 def apply_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():

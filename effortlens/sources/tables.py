@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortlens.session import ship_package
+
 RESPONSES = "effort_responses"
 AD_SPEND = "ad_spend_export"
 CANCELLATIONS = "site_cancellations"
@@ -19,6 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_key: str |
     that partitioning instead of shuffling again.  Large tables already scan
     in many splits and are left as they are.
     """
+    ship_package(spark)
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread_key:
         cores = spark.sparkContext.defaultParallelism
