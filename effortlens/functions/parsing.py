@@ -17,6 +17,10 @@ NULL_TOKENS = ["N/A", "NA", "n/a", "NULL", "null", "NaN", "nan", "None"]
 # Timestamp layouts of the exports, tried in this order; the first match wins.
 TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy HH:mm:ss"]
 
+# Character shapes of the two ISO layouts ('_' is any one character).
+ISO_DATE_SHAPE = "____-__-__"
+ISO_DATETIME_SHAPE = "____-__-__ __:__:__"
+
 # A plain decimal number, as text, after thousands separators are removed.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -51,13 +55,16 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS)
     trimmed = strip_space(_col(c))
     if list(formats) == TIMESTAMP_FORMATS:
         # Only one of the three layouts can match a given text: a '/' third
-        # character means month first, ten characters mean a bare date.  So
-        # each value is parsed once, and never with a layout bound to fail.
+        # character means month first; otherwise the text must have exactly
+        # the shape of an ISO date or date-time.  ISO text of that shape is
+        # read by a cast, which checks digits and calendar validity as the
+        # layout parser does but costs a fraction of it; so each value is
+        # parsed once, and never with a layout bound to fail.
         parsed = F.when(F.substring(trimmed, 3, 1) == "/",
-                        F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[2]))) \
-            .when(F.length(trimmed) == 10, F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[1]))) \
-            .otherwise(F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[0])))
-        return parsed.cast("timestamp_ntz")
+                        F.try_to_timestamp(trimmed, F.lit(TIMESTAMP_FORMATS[2])).cast("timestamp_ntz")) \
+            .when(trimmed.like(ISO_DATE_SHAPE) | trimmed.like(ISO_DATETIME_SHAPE),
+                  trimmed.try_cast("timestamp_ntz"))
+        return parsed
     parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats]
     return F.coalesce(*parsed).cast("timestamp_ntz")
 

@@ -29,6 +29,16 @@ SELECT 'site_type' AS segment, site_type AS value, avg(score) AS mean_score, cou
 FROM features WHERE site_type IS NOT NULL GROUP BY site_type
 """)
 
+# The same scorecard by respondent role.
+USER_TYPE_SCORECARD_SQL = with_features("""
+SELECT 'user_type' AS segment, user_type AS value, avg(score) AS mean_score, count(*) AS responses,
+  count(*) FILTER (WHERE score = 1) AS count_1, count(*) FILTER (WHERE score = 2) AS count_2,
+  count(*) FILTER (WHERE score = 3) AS count_3, count(*) FILTER (WHERE score = 4) AS count_4,
+  count(*) FILTER (WHERE score = 5) AS count_5, count(*) FILTER (WHERE score = 6) AS count_6,
+  count(*) FILTER (WHERE score = 7) AS count_7
+FROM features WHERE user_type IS NOT NULL GROUP BY user_type
+""")
+
 # Mean score and rows per database number.
 GROUP_SUMMARY_SQL = with_features("""
 SELECT db_number, avg(score) AS mean_score, count(*) AS responses

@@ -37,6 +37,26 @@ def segment_scorecard(features: DataFrame, column: str = "site_type",
              "mean_score", "responses", *[f"count_{i}" for i in range(1, 8)])
 
 
+def segment_scorecards(features: DataFrame, columns: Sequence[str], score: str = "score") -> DataFrame:
+    """The scorecard of every column in ``columns``, stacked in one table.
+
+    One scan: each row is fanned out to one (segment, value) pair per
+    column, and the pairs are reduced to partial counts in the scan stage,
+    so the shuffle carries one row per segment value and task, whatever
+    the number of answers.  A null value drops the row from that column's
+    scorecard only.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("segment"), text(c).alias("value"))
+                                for c in columns]))
+    fanned = features.select(pairs.alias("_p"), F.col(score).alias("_s")) \
+        .select("_p.segment", "_p.value", "_s").filter(F.col("value").isNotNull())
+    s = F.col("_s")
+    counts = [F.count_if(s == i).alias(f"count_{i}") for i in range(1, 8)]
+    return fanned.groupBy("segment", "value").agg(
+        F.avg(s).alias("mean_score"), F.count(F.lit(1)).alias("responses"), *counts,
+    ).select("segment", "value", "mean_score", "responses", *[f"count_{i}" for i in range(1, 8)])
+
+
 def group_summary(features: DataFrame, keys: Sequence[str] = ("db_number",),
                   score: str = "score") -> DataFrame:
     """Mean score and answers per combination of key values, none of them null."""

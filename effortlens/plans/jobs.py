@@ -87,6 +87,13 @@ def run_user_type_scorecard(spark, data_dir):
     return prof.segment_scorecard(features(spark, data_dir), "user_type")
 
 
+def run_segment_scorecard_all(spark, data_dir):
+    """Scorecards of the sweep's base and extra columns (metrics in equal-width bins), stacked."""
+    from effortlens.operators import binning, stability
+    binned = binning.add_equal_width_bins(features(spark, data_dir))
+    return prof.segment_scorecards(binned, [*stability.BASE_COLUMNS, *stability.EXTRA_COLUMNS])
+
+
 def run_group_summary(spark, data_dir):
     return prof.group_summary(features(spark, data_dir))
 
@@ -340,6 +347,12 @@ def run_propensity_scores(spark, data_dir):
     return _scored(spark, data_dir)[1]
 
 
+def run_propensity_terms(spark, data_dir):
+    """Coefficients, odds ratios and intervals of the propensity model, one row per term."""
+    from effortlens.operators.logit import propensity_scores
+    return propensity_scores(labelled_once(spark, data_dir))[1]
+
+
 def run_nearest_match(spark, data_dir):
     from effortlens.operators.matching import nearest_match
     return nearest_match(_scored(spark, data_dir)[1], 1)
@@ -362,6 +375,11 @@ def run_matched_outcomes(spark, data_dir):
     return matched_outcomes(_sample(spark, data_dir))
 
 
+def run_matched_density(spark, data_dir):
+    from effortlens.operators.matching import matched_density
+    return matched_density(_sample(spark, data_dir))
+
+
 def run_churn_logit(spark, data_dir):
     from effortlens.operators.logit import churn_logit
     return churn_logit(labelled_once(spark, data_dir))[0]
@@ -468,6 +486,11 @@ def run_shap_attribution(spark, data_dir):
     return shap_attribution(model_rows(features(spark, data_dir)), model, forest_trees(path, spark))
 
 
+def run_shap_ranking(spark, data_dir):
+    from effortlens.operators.modeling import shap_ranking
+    return shap_ranking(run_shap_attribution(spark, data_dir))
+
+
 def run_full_analysis(spark, data_dir):
     from effortlens.plans.flows import full_analysis_run
     from effortlens.session import work_dir

@@ -21,6 +21,7 @@ CASES = [
     ("ad_spend_load", jobs.run_ad_spend_load, fs.AD_SPEND_LOAD_SQL),
     ("cancellation_load", jobs.run_cancellation_load, fs.CANCELLATION_LOAD_SQL),
     ("segment_scorecard", jobs.run_segment_scorecard, ps.SEGMENT_SCORECARD_SQL),
+    ("user_type_scorecard", jobs.run_user_type_scorecard, ps.USER_TYPE_SCORECARD_SQL),
     ("group_summary", jobs.run_group_summary, ps.GROUP_SUMMARY_SQL),
     ("describe_by_group", jobs.run_describe_by_group, ps.DESCRIBE_BY_GROUP_SQL),
     ("category_shares", jobs.run_category_shares, ps.CATEGORY_SHARES_SQL),
