@@ -23,8 +23,9 @@ MAX_RANGES = 4096
 
 
 def range_buckets(df: DataFrame, order_col: str, name: str = "_range",
-                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int | None = None) -> DataFrame:
     """The input with a range number from approximate quantiles of ``order_col``."""
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
     n = df.count()
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
     if ranges == 1:
@@ -61,3 +62,44 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
     joined = bucketed.join(F.broadcast(offset_df), "_range")
     return joined.withColumns({f"{prefix}{c}": F.sum(c).over(w) + F.col(f"_off_{c}") for c in sum_cols}) \
         .drop("_range", *[f"_off_{c}" for c in sum_cols])
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float]:
+    """Linearly interpolated quantiles of a column, as Spark's ``percentile`` computes them.
+
+    ``percentile`` merges a map of every distinct value into one task.
+    Here the values are reduced to (value, count) in parallel, ranked with
+    range-partitioned running counts, and only the distinct values whose
+    ranks cover the wanted positions reach the driver: at most two per
+    probability.  An empty or all-null column gives an empty list.
+    """
+    from effortlens.session import materialize
+    values = df.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = materialize(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0]
+    if not total:
+        return []
+    positions = [p * (total - 1) for p in probs]
+    ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
+    ranked = running_totals(counts, "_v", ["_n"])
+    first, last = F.col("cum__n") - F.col("_n"), F.col("cum__n") - 1
+    covers = None
+    for r in ranks:
+        cond = (first <= F.lit(r)) & (last >= F.lit(r))
+        covers = cond if covers is None else covers | cond
+    spans = [(row["_v"], int(row["cum__n"] - row["_n"]), int(row["cum__n"] - 1))
+             for row in ranked.filter(covers).select("_v", "cum__n", "_n").collect()]
+
+    def value_at(rank: int) -> float:
+        return next(v for v, lo, hi in spans if lo <= rank <= hi)
+
+    out = []
+    for pos in positions:
+        lower, higher = math.floor(pos), math.ceil(pos)
+        low_v = value_at(lower)
+        high_v = value_at(higher)
+        if lower == higher or low_v == high_v:
+            out.append(low_v)
+        else:
+            out.append((higher - pos) * low_v + (pos - lower) * high_v)
+    return out

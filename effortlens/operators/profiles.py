@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from effortlens.functions.ordering import exact_quantiles
 from effortlens.functions.summaries import (
     box_stats, describe, join_on_keys, text, value_counts)
 
@@ -140,20 +141,19 @@ def cohort_variation(features: DataFrame, score: str = "score") -> DataFrame:
                              F.col("std_score") / F.col("mean_score")).alias("variation"))
 
 
-def quantile_edges(df: DataFrame, column: str, n: int) -> DataFrame:
-    """One row holding the merged quantile edges 0, 1/n, ..., 1 of a column.
+def collect_edges(df: DataFrame, column: str, n: int) -> list[float]:
+    """The quantile edges 0, 1/n, ..., 1 of a column, merged where equal.
 
-    Edges are rounded to nine places so that interpolation noise cannot
-    split a tie, then equal edges are merged.
+    Edges are exact (see ``exact_quantiles``) and rounded to nine places so
+    that interpolation noise cannot split a tie; equal edges are merged.
+    At most n + 1 values reach the driver.
     """
-    probs = [i / n for i in range(n + 1)]
-    return df.agg(F.array_distinct(F.transform(
-        F.percentile(F.col(column).cast("double"), probs), lambda e: F.round(e, 9))).alias("edges"))
-
-
-def collect_edges(df: DataFrame, column: str, n: int) -> list[float]:
-    """The merged quantile edges as a list; at most n + 1 values reach the driver."""
-    return list(quantile_edges(df, column, n).first()["edges"] or [])
+    raw = exact_quantiles(df, column, [i / n for i in range(n + 1)])
+    if not raw:
+        return []
+    rounded = df.sparkSession.createDataFrame([(raw,)], "e array<double>") \
+        .select(F.array_distinct(F.transform("e", lambda e: F.round(e, 9)))).first()[0]
+    return list(rounded)
 
 
 def bin_index(column: str, edges: Sequence[float]):

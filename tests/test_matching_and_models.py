@@ -144,3 +144,30 @@ def test_hash_split_is_stable_across_partitionings(spark):
     a = sorted(r[0] for r in modeling.split_holdout(df)[1].collect())
     b = sorted(r[0] for r in modeling.split_holdout(df.repartition(7))[1].collect())
     assert a == b and 300 < len(a) < 500
+
+
+@pytest.mark.parametrize("rows_per_range", [3, 200_000])
+def test_exact_quantiles_equal_spark_percentile(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", rows_per_range)
+    values = [5.0, 1.0, 1.0, None, 3.5, 3.5, 3.5, 10.0, -2.0, 7.25, 7.25, 0.0, None, 2.0, 8.0, 8.0, 9.5]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [0.0, 0.1, 0.2, 0.25, 1 / 3, 0.5, 0.6, 0.75, 0.8, 0.9, 1.0]
+    want = df.agg(F.percentile("v", probs)).first()[0]
+    got = ordering.exact_quantiles(df, "v", probs)
+    assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+    single = spark.createDataFrame([(4.0,), (None,)], "v double")
+    assert ordering.exact_quantiles(single, "v", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
+    assert ordering.exact_quantiles(single.filter("v IS NULL"), "v", [0.5]) == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantile_edges_equal_spark_percentile_on_tables(spark, folder):
+    import os
+    from effortlens.operators.profiles import collect_edges
+    from effortlens.plans import jobs
+    feats = jobs.features(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    for column, n in [("page_views_30d", 5), ("plan_amount", 4), ("seats", 10), ("leads_per_seat", 3)]:
+        want = feats.agg(F.array_distinct(F.transform(
+            F.percentile(F.col(column).cast("double"), [i / n for i in range(n + 1)]),
+            lambda e: F.round(e, 9)))).first()[0] or []
+        assert collect_edges(feats, column, n) == list(want), column
