@@ -65,6 +65,26 @@ def _written(spark, df, name):
     return tables.write_parquet(df, f"{work_dir(spark, name)}/{name}")
 
 
+def _reported(spark, name, result):
+    """Write every side table of a flow under a fresh work folder and return the main table.
+
+    A flow's side tables (tests by factor, quintile tables, diagnostics)
+    are part of its report, so they are computed and written here rather
+    than left as plans nobody runs.
+    """
+    from effortlens.session import work_dir
+    base = work_dir(spark, name)
+    for table, df in result.tables.items():
+        df.write.mode("overwrite").parquet(f"{base}/{table}")
+    return result.main
+
+
+def _features_once(spark, data_dir):
+    """The feature table, checkpointed, for jobs that read it several times."""
+    from effortlens.session import materialize
+    return materialize(features(spark, data_dir))
+
+
 def run_feature_table(spark, data_dir):
     return _written(spark, features(spark, data_dir), "features")
 
@@ -237,7 +257,8 @@ def run_efficiency_among_respondents(spark, data_dir):
 def run_ad_spend_study(spark, data_dir):
     from effortlens.plans.flows import ad_spend_study
     from effortlens.session import work_dir
-    return ad_spend_study(features(spark, data_dir), ad_spend(spark, data_dir), work_dir(spark, "ad-study")).main
+    flow = ad_spend_study(_features_once(spark, data_dir), ad_spend(spark, data_dir), work_dir(spark, "ad-study"))
+    return _reported(spark, "ad-study-tables", flow)
 
 
 # Correlations and tests
@@ -279,7 +300,8 @@ def run_rollout_comparison(spark, data_dir):
 
 def run_wave_comparison_study(spark, data_dir):
     from effortlens.plans.flows import wave_comparison_study
-    return wave_comparison_study(features(spark, data_dir), waves(spark, data_dir)).main
+    flow = wave_comparison_study(_features_once(spark, data_dir), waves(spark, data_dir))
+    return _reported(spark, "wave-tests", flow)
 
 
 # Churn
@@ -340,11 +362,14 @@ def _scored(spark, data_dir):
     work = work_dir(spark, "propensity")
     rows = persist(labelled(spark, data_dir), work, "labelled")
     scored, terms, fit = propensity_scores(rows)
-    return rows, persist(scored, work, "scored")
+    return rows, persist(scored, work, "scored"), terms, fit
 
 
 def run_propensity_scores(spark, data_dir):
-    return _scored(spark, data_dir)[1]
+    """Per-row propensities, with the model's coefficients and fit summary written beside them."""
+    from effortlens.plans.flows import FlowResult
+    _, scored, terms, fit = _scored(spark, data_dir)
+    return _reported(spark, "propensity-report", FlowResult(scored, {"terms": terms, "fit": fit}))
 
 
 def run_propensity_terms(spark, data_dir):
@@ -360,7 +385,7 @@ def run_nearest_match(spark, data_dir):
 
 def _sample(spark, data_dir):
     from effortlens.operators.matching import matched_sample, nearest_match
-    rows, scored = _scored(spark, data_dir)
+    rows, scored, _, _ = _scored(spark, data_dir)
     return matched_sample(nearest_match(scored, 1), rows, scored)
 
 
@@ -371,8 +396,13 @@ def run_matched_sample(spark, data_dir):
 
 
 def run_matched_outcomes(spark, data_dir):
-    from effortlens.operators.matching import matched_outcomes
-    return matched_outcomes(_sample(spark, data_dir))
+    """Score summary per arm, with the per-arm score density written beside it."""
+    from effortlens.operators.matching import matched_density, matched_outcomes
+    from effortlens.plans.flows import FlowResult
+    from effortlens.session import materialize
+    sample = materialize(_sample(spark, data_dir))
+    return _reported(spark, "matched-outcomes", FlowResult(
+        matched_outcomes(sample), {"density": matched_density(sample)}))
 
 
 def run_matched_density(spark, data_dir):
@@ -381,8 +411,11 @@ def run_matched_density(spark, data_dir):
 
 
 def run_churn_logit(spark, data_dir):
+    """Term table, with the fit summary (log-likelihoods, pseudo-R squared, LR test) written beside it."""
     from effortlens.operators.logit import churn_logit
-    return churn_logit(labelled_once(spark, data_dir))[0]
+    from effortlens.plans.flows import FlowResult
+    terms, fit, _ = churn_logit(labelled_once(spark, data_dir))
+    return _reported(spark, "churn-logit", FlowResult(terms, {"fit": fit}))
 
 
 def run_classification_report(spark, data_dir):
@@ -398,7 +431,8 @@ def run_roc_curve(spark, data_dir):
 def run_churn_study(spark, data_dir):
     from effortlens.plans.flows import churn_study
     from effortlens.session import work_dir
-    return churn_study(features(spark, data_dir), churn(spark, data_dir), work_dir(spark, "churn-study")).main
+    flow = churn_study(features(spark, data_dir), churn(spark, data_dir), work_dir(spark, "churn-study"))
+    return _reported(spark, "churn-study-tables", flow)
 
 
 # Stability
@@ -426,7 +460,11 @@ def _sweep(spark, data_dir):
 
 
 def run_stability_study(spark, data_dir):
-    return _sweep(spark, data_dir)
+    """The sweep table, written, with the extremes, drivers, roll-up and matrix written beside it."""
+    from effortlens.plans.flows import stability_study
+    from effortlens.session import work_dir
+    flow = stability_study(_features_once(spark, data_dir), work_dir(spark, "stability"))
+    return _reported(spark, "stability-tables", flow)
 
 
 def run_stability_extremes(spark, data_dir):
@@ -454,13 +492,19 @@ def run_stability_matrix(spark, data_dir):
 def run_score_driver_model(spark, data_dir):
     from effortlens.plans.flows import score_driver_model
     from effortlens.session import work_dir
-    return score_driver_model(features(spark, data_dir), work_dir(spark, "forest")).main
+    flow = score_driver_model(features(spark, data_dir), work_dir(spark, "forest"))
+    return _reported(spark, "forest-tables", flow)
 
 
 def run_cross_validate(spark, data_dir):
     from effortlens.operators.modeling import cross_validate, model_rows
     from effortlens.session import materialize
-    return cross_validate(materialize(model_rows(features(spark, data_dir)))).select("fold", "rows", "rmse")
+    from effortlens.plans.flows import FlowResult
+    from pyspark.sql import functions as F
+    folds = cross_validate(materialize(model_rows(features(spark, data_dir))))
+    summary = folds.agg(F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"))
+    return _reported(spark, "cross-validation", FlowResult(
+        folds.select("fold", "rows", "rmse"), {"summary": summary}))
 
 
 def _fitted(spark, data_dir):
@@ -481,14 +525,23 @@ def run_feature_importance(spark, data_dir):
 
 
 def run_shap_attribution(spark, data_dir):
-    from effortlens.operators.modeling import forest_trees, model_rows, shap_attribution
+    return _shap_with_ranking(spark, data_dir)
+
+
+def _shap_with_ranking(spark, data_dir):
+    """Attributions written once and read back, with the feature ranking written beside them."""
+    from effortlens.operators.modeling import forest_trees, model_rows, shap_attribution, shap_ranking
+    from effortlens.plans.flows import FlowResult, persist
+    from effortlens.session import work_dir
     model, path = _fitted(spark, data_dir)
-    return shap_attribution(model_rows(features(spark, data_dir)), model, forest_trees(path, spark))
+    shap = persist(shap_attribution(model_rows(features(spark, data_dir)), model, forest_trees(path, spark)),
+                   work_dir(spark, "shap"), "attributions")
+    return _reported(spark, "shap-ranking", FlowResult(shap, {"ranking": shap_ranking(shap)}))
 
 
 def run_shap_ranking(spark, data_dir):
     from effortlens.operators.modeling import shap_ranking
-    return shap_ranking(run_shap_attribution(spark, data_dir))
+    return shap_ranking(_shap_with_ranking(spark, data_dir))
 
 
 def run_full_analysis(spark, data_dir):

@@ -53,3 +53,26 @@ def test_repartitioning_changes_nothing(spark, small):
     a = profiles.box_summary(feats).toPandas().sort_values("group").reset_index(drop=True)
     b = profiles.box_summary(feats.repartition(13)).toPandas().sort_values("group").reset_index(drop=True)
     assert a.equals(b)
+
+
+def _written_tables(spark, prefix):
+    import glob
+    from effortlens.session import checkpoint_dir
+    base = checkpoint_dir(spark).replace("file:", "")
+    folders = sorted(glob.glob(f"{base}/{prefix}-*"), key=os.path.getmtime)
+    assert folders, prefix
+    return {os.path.basename(p) for p in glob.glob(f"{folders[-1]}/*")}, folders[-1]
+
+
+@pytest.mark.parametrize("job,prefix,tables", [
+    (jobs.run_wave_comparison_study, "wave-tests",
+     {f"{kind}_{f}" for kind in ("anova", "tukey") for f in ("wave", "db_number", "rollout_cohort", "user_type")}),
+    (jobs.run_propensity_scores, "propensity-report", {"terms", "fit"}),
+    (jobs.run_churn_logit, "churn-logit", {"fit"}),
+])
+def test_jobs_write_their_report_tables(spark, small, job, prefix, tables):
+    job(spark, small)
+    got, folder = _written_tables(spark, prefix)
+    assert tables <= got
+    for t in tables:
+        assert spark.read.parquet(f"{folder}/{t}").count() > 0
