@@ -61,6 +61,9 @@ def time_to_churn(labelled: DataFrame, score: str = "score") -> DataFrame:
     """Summary of days to churn among churned rows and its correlation with score."""
     rows = labelled.filter(F.col("churned"))
     d = F.col("days_to_churn")
+    # Whole days within the answer and cancellation span: a few thousand
+    # distinct values at most, however many rows, so the exact quartiles'
+    # value map stays small.
     return rows.agg(
         F.count(F.lit(1)).alias("n"), F.avg(d.cast("double")).alias("mean"),
         F.stddev_samp(d.cast("double")).alias("std"), F.min(d).alias("min"),
