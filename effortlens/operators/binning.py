@@ -3,8 +3,8 @@
 Bin edges are bounded summaries (a handful of numbers per column) computed
 in one aggregation and then compiled into the plan as literals, so assigning
 a bin is a chain of comparisons inside generated code.  All bins are
-right-closed, like the survey tooling they replace; the minimum falls in the
-first bin.
+right-closed (a value equal to an edge falls in the lower bin); the minimum
+falls in the first bin.
 """
 
 from __future__ import annotations
