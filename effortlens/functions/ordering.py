@@ -23,10 +23,13 @@ MAX_RANGES = 4096
 
 
 def range_buckets(df: DataFrame, order_col: str, name: str = "_range",
-                  rows_per_range: int | None = None) -> DataFrame:
-    """The input with a range number from approximate quantiles of ``order_col``."""
+                  rows_per_range: int | None = None, rows: int | None = None) -> DataFrame:
+    """The input with a range number from approximate quantiles of ``order_col``.
+
+    ``rows`` is the input's row count when the caller already knows it.
+    """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
-    n = df.count()
+    n = df.count() if rows is None else rows
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return df.withColumn(name, F.lit(0.0))
@@ -39,12 +42,13 @@ def range_buckets(df: DataFrame, order_col: str, name: str = "_range",
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False,
-                   prefix: str = "cum_") -> DataFrame:
+                   prefix: str = "cum_", rows: int | None = None) -> DataFrame:
     """Add ``cum_<col>``: the sum of ``col`` over all rows at or before each row in order.
 
-    ``order_col`` must be unique per row (aggregate ties first).
+    ``order_col`` must be unique per row (aggregate ties first).  ``rows``,
+    when known, is the input's row count and saves counting it again.
     """
-    bucketed = range_buckets(df, order_col)
+    bucketed = range_buckets(df, order_col, rows=rows)
     totals = bucketed.groupBy("_range").agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
     totals = sorted(totals, key=lambda r: r["_range"], reverse=descending)
     offsets = []
@@ -76,12 +80,13 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
     from effortlens.session import materialize
     values = df.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     counts = materialize(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0]
+    stats = counts.agg(F.sum("_n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    total = stats["total"]
     if not total:
         return []
     positions = [p * (total - 1) for p in probs]
     ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
-    ranked = running_totals(counts, "_v", ["_n"])
+    ranked = running_totals(counts, "_v", ["_n"], rows=stats["distinct"])
     first, last = F.col("cum__n") - F.col("_n"), F.col("cum__n") - 1
     covers = None
     for r in ranks:
