@@ -25,8 +25,9 @@ class SearchSettings:
     """``list_size`` vectors per list are aimed at, until there are ``max_lists`` lists.
 
     ``sample`` bounds the vectors that centroids are fitted on.  A vector
-    joins up to ``copies`` lists, and a query reads up to ``max_read`` lists,
-    whose squared distance is within the given ratio of the nearest one's.
+    joins up to ``copies`` lists, and a query reads ``min_read`` to ``max_read``
+    lists; all but the first must be within the given ratio of the nearest
+    one's squared distance.
     ``block`` bounds the vectors of a list that one task holds at a time.
     """
     list_size: int = 400
@@ -34,6 +35,7 @@ class SearchSettings:
     sample: int = 20_000
     copies: int = 3
     copy_ratio: float = 1.3
+    min_read: int = 16
     max_read: int = 64
     read_ratio: float = 1.35
     links: int = 16
@@ -146,13 +148,14 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
     graph = CentroidGraph(balanced_centroids(lifted(matrix(sample.column(0))), lists), settings.links)
     shared = table.sparkSession.sparkContext.broadcast(graph)
 
-    def near_lists(width: int, ratio: float, lift):
+    def near_lists(least: int, width: int, ratio: float, lift):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 if not len(rows):
                     continue
                 ids, away = shared.value.nearest(lift(matrix(rows.column(1))), width)
                 near = away <= ratio * away[:, :1]
+                near[:, :least] = True
                 chosen = pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()).astype(np.int32),
                                                   pa.array(ids[near].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), chosen], names=["id", "vector", "lists"])
@@ -160,10 +163,10 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
 
     id_type = index.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, vector array<double>, lists array<int>"
-    postings = stored(index.mapInArrow(near_lists(settings.copies, settings.copy_ratio, lifted), schema)
+    postings = stored(index.mapInArrow(near_lists(1, settings.copies, settings.copy_ratio, lifted), schema)
                       .select(F.explode("lists").alias("list"), "id", "vector"), "postings")
     reads = (distinct.select(F.col("asked").alias("id"), "vector")
-             .mapInArrow(near_lists(settings.max_read, settings.read_ratio,
+             .mapInArrow(near_lists(settings.min_read, settings.max_read, settings.read_ratio,
                                     lambda rows: np.column_stack([rows, np.zeros(len(rows))])), schema)
              .select(F.explode("lists").alias("list"), "id", "vector"))
     reads = stored(reads, "reads")
@@ -187,10 +190,11 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
         ids, candidates = ids[order], candidates[order]
         kept, scores = [], []
         for first in range(0, asked.num_rows, 256):
-            score = matrix(asked.column("vector").slice(first, 256)) @ candidates.T
-            top = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
+            points = matrix(asked.column("vector").slice(first, 256))
+            # A matrix product's last digits depend on its shape: rank without them, then sum row by row.
+            top = np.argsort(-np.round(points @ candidates.T, 12), axis=1, kind="stable")[:, :k + 1]
             kept.append(ids[top].ravel())
-            scores.append(np.take_along_axis(score, top, 1).ravel())
+            scores.append((candidates[top] * points[:, None]).sum(axis=2).ravel())
         width = min(k + 1, len(ids))
         pairs = pa.StructArray.from_arrays([pa.array(-np.concatenate(scores)), pa.array(np.concatenate(kept))],
                                            names=["away", "id"])
