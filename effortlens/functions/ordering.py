@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_RANGE = 200_000
-MAX_RANGES = 4096
 
 
 def range_buckets(df: DataFrame, order_col: str, name: str = "_range",
@@ -30,7 +29,7 @@ def range_buckets(df: DataFrame, order_col: str, name: str = "_range",
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     n = df.count() if rows is None else rows
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    ranges = max(1, math.ceil(n / rows_per_range))
     if ranges == 1:
         return df.withColumn(name, F.lit(0.0))
     probs = [i / ranges for i in range(1, ranges)]

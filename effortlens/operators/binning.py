@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from effortlens.operators.profiles import collect_edges
+from effortlens.functions.ordering import exact_quantiles
 
 # Account metrics binned into four equal-width bins for the stability sweep.
 EQUAL_WIDTH_COLUMNS = ["seats", "leads", "logins", "page_views_30d", "plan_amount", "leads_per_seat"]
@@ -62,6 +62,20 @@ def bin_equal_width(features: DataFrame, columns: Sequence[str] = EQUAL_WIDTH_CO
     return binned.select("response_id", *[f"{c}_binned" for c in columns])
 
 
+def collect_edges(df: DataFrame, column: str, n: int) -> list[float]:
+    """The exact quantile edges 0, 1/n, ..., 1 of a column, in ascending order.
+
+    Edges that are equal, or differ by no more than interpolation noise, are
+    merged; the value kept is never rounded, so a row equal to an edge stays
+    on its side.  At most n + 1 values reach the driver.
+    """
+    edges: list[float] = []
+    for edge in exact_quantiles(df, column, [i / n for i in range(n + 1)]):
+        if not edges or edge - edges[-1] > 1e-12 * max(abs(edge), abs(edges[-1])):
+            edges.append(edge)
+    return edges
+
+
 def quantile_bin_index(column: str, edges: Sequence[float]) -> Column:
     """Right-closed quantile bin from merged edges; the minimum falls in bin 1."""
     v = F.col(column).cast("double")
@@ -70,7 +84,11 @@ def quantile_bin_index(column: str, edges: Sequence[float]) -> Column:
 
 
 def bin_ranges(spark, edges: Sequence[float], name: str = "bin", open_top: bool = False) -> DataFrame:
-    """One row per bin with its lower and upper edge (upper null for an infinite edge)."""
+    """One row per bin with its lower and upper edge (upper null for an infinite edge).
+
+    Edges are shown rounded to nine places; bins are assigned by the exact ones.
+    """
+    edges = [round(float(e), 9) for e in edges]
     rows = []
     for i in range(len(edges) - 1):
         upper = None if (open_top and math.isinf(edges[i + 1])) else float(edges[i + 1])

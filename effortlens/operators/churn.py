@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from effortlens.functions.summaries import describe, value_counts
 from effortlens.operators.features import FEATURE_COLUMNS, floor_days
 from effortlens.operators.inference import pearson
+from effortlens.session import work_dir
+from effortlens.sources.tables import write_parquet
 
 LABEL_COLUMNS = FEATURE_COLUMNS + ["match_no", "cancelled_at", "days_to_churn", "churned"]
 HORIZONS = [30, 90, 180, 365]
@@ -26,9 +28,11 @@ def label_churn(features: DataFrame, churn: DataFrame) -> DataFrame:
     Null site ids never match.  ``churned`` is true when a cancellation is
     scheduled at or after the answer; an earlier cancellation is not churn.
     """
-    # Cancellations per site are a handful of rows, numbered on the small side.
+    # Cancellations per site are a handful of rows, numbered on the small side.  Joined as a written
+    # table, they leave Spark free to split a site with very many answers.
     numbered = churn.filter(F.col("site_id").isNotNull()).withColumn(
         "match_no", F.row_number().over(Window.partitionBy("site_id").orderBy("cancelled_at")).cast("int"))
+    numbered = write_parquet(numbered, work_dir(features.sparkSession, "numbered-cancellations"))
     joined = features.join(numbered, "site_id", "left")
     days = F.when(F.col("cancelled_at").isNotNull(), floor_days("responded_at", "cancelled_at"))
     return joined.select(

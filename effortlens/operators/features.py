@@ -57,52 +57,40 @@ def collect_waves(waves: DataFrame) -> list[Wave]:
             for i, r in enumerate(rows)]
 
 
-def wave_of(ts: Column, waves: Sequence[Wave], include_end_day: bool = False):
-    """(wave name, wave order) of a timestamp: the first wave in start order containing it.
-
-    A wave runs from 00:00 of its first day to 00:00 of its last day; with
-    ``include_end_day`` the whole last day counts.  Outside every wave the
-    name is 'Other' and the order null.
-    """
-    name = None
-    order = None
-    for w in reversed(waves):
-        upper = ntz_literal(w.end + dt.timedelta(days=1)) if include_end_day else ntz_literal(w.end)
-        inside = (ts >= ntz_literal(w.start)) & ((ts < upper) if include_end_day else (ts <= upper))
-        name = F.when(inside, F.lit(w.name)).otherwise(name if name is not None else F.lit("Other"))
-        order = F.when(inside, F.lit(w.order)).otherwise(order if order is not None else F.lit(None).cast("int"))
-    if name is None:
-        return F.lit("Other"), F.lit(None).cast("int")
-    return name, order.cast("int")
-
-
 def wave_table(spark, waves: Sequence[Wave], include_end_day: bool = False) -> DataFrame:
     """The wave list as a small table of zone-less bounds, for an interval join."""
     rows = []
+    taken = None  # the latest end of the waves before
     for w in waves:
         end = dt.datetime.combine(w.end, dt.time())
         if include_end_day:
             end = end + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
         rows.append((w.name, w.order, dt.datetime.combine(w.start, dt.time()).strftime("%Y-%m-%d %H:%M:%S.%f"),
-                     end.strftime("%Y-%m-%d %H:%M:%S.%f")))
-    df = spark.createDataFrame(rows, "_wave string, _wave_order int, _start string, _end string")
+                     end.strftime("%Y-%m-%d %H:%M:%S.%f"),
+                     taken and taken.strftime("%Y-%m-%d %H:%M:%S.%f")))
+        taken = max(taken or end, end)
+    df = spark.createDataFrame(rows, "_wave string, _wave_order int, _start string, _end string, _taken string")
     return df.select("_wave", "_wave_order", F.col("_start").cast("timestamp_ntz").alias("_start"),
-                     F.col("_end").cast("timestamp_ntz").alias("_end"))
+                     F.col("_end").cast("timestamp_ntz").alias("_end"),
+                     F.col("_taken").cast("timestamp_ntz").alias("_taken"))
 
 
 def place_in_waves(df: DataFrame, waves: Sequence[Wave], ts: str = "responded_at",
                    include_end_day: bool = False) -> DataFrame:
     """Add ``wave`` and ``wave_order``: the wave whose closed interval holds ``ts``, else 'Other'.
 
-    Waves do not overlap, so at most one matches.  The wave list is
-    broadcast; it holds a handful of rows (its size is checked on reading).
+    Where waves touch or overlap, the first in start order counts: each
+    wave's interval is matched only from where the earlier ones have ended.
+    The wave list is broadcast; it holds a handful of rows (its size is
+    checked on reading).
     """
     table = F.broadcast(wave_table(df.sparkSession, waves, include_end_day))
-    cond = (F.col(ts) >= F.col("_start")) & (F.col(ts) <= F.col("_end"))
+    cond = ((F.col(ts) >= F.col("_start")) & (F.col(ts) <= F.col("_end"))
+            & (F.col("_taken").isNull() | (F.col(ts) > F.col("_taken"))))
     joined = df.join(table, cond, "left")
     return joined.withColumns({"wave": F.coalesce(F.col("_wave"), F.lit("Other")),
                                "wave_order": F.col("_wave_order").cast("int")}) \
-        .drop("_wave", "_wave_order", "_start", "_end")
+        .drop("_wave", "_wave_order", "_start", "_end", "_taken")
 
 
 def assign_waves(responses: DataFrame, waves: DataFrame) -> DataFrame:

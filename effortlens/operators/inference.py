@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from effortlens.functions.distributions import f_pvalue, t_pvalue, tukey_pvalue, tukey_quantile
 from effortlens.functions.summaries import text
+from effortlens.session import work_dir
+from effortlens.sources.tables import write_parquet
 
 NUMERIC_FEATURES = ["seats", "leads", "logins", "page_views_30d", "plan_amount", "account_age",
                     "leads_per_seat", "db_number"]
@@ -123,6 +125,8 @@ def advertiser_flag(features: DataFrame, ad_spend: DataFrame) -> DataFrame:
     so repeated export rows cannot multiply answers.
     """
     keys = ad_spend.select("site_name", "spend_month").distinct().withColumn("_hit", F.lit(True))
+    # As a written table they leave Spark free to split a site with very many answers.
+    keys = write_parquet(keys, work_dir(features.sparkSession, "advertised-months"))
     month = F.trunc(F.col("responded_at").cast("date"), "month")
     flagged = features.withColumn("spend_month", month).join(keys, ["site_name", "spend_month"], "left")
     return flagged.withColumn("ad_spend_yn", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")

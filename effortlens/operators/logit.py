@@ -27,7 +27,6 @@ CHURN_COVARIATES = ["account_age", "leads_per_seat", "seats", "leads", "logins",
                     "db_number", "plan_amount"]
 Z_95 = 1.959964
 MAX_ITER = 50
-MAX_LEVELS = 1000
 
 
 def encode_covariates(df: DataFrame, numeric: Sequence[str] = CHURN_COVARIATES,
@@ -36,15 +35,14 @@ def encode_covariates(df: DataFrame, numeric: Sequence[str] = CHURN_COVARIATES,
     """Design matrix: intercept, numeric columns as they are, one-hot text columns.
 
     Each text column gets one indicator per sorted level except the first;
-    a null level gives all zeros.  Levels are a bounded list read once.
+    a null level gives all zeros.  The levels of all text columns, which become
+    the names of output columns, are read in one pass.
     """
+    found = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categorical]).first() if categorical else {}
+    levels = {c: found[c] for c in categorical}
     cols = [F.lit(1.0).alias("intercept")] + [F.col(c).cast("double").alias(c) for c in numeric]
     for c in categorical:
-        levels = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct()
-                  .limit(MAX_LEVELS + 1).collect()]
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
-        for level in sorted(levels)[1:]:
+        for level in levels[c][1:]:
             cols.append(F.coalesce(F.col(c).eqNullSafe(F.lit(level)).cast("double"), F.lit(0.0))
                         .alias(f"{c}_{level}"))
     return df.select(*keys, *cols)
@@ -117,15 +115,17 @@ def fit_logit(df: DataFrame, label: str, covariates: Sequence[str]) -> LogitFit:
                         True, False, 1, ll, ll, n, dropped, None, used)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, maxIter=MAX_ITER,
                                       tol=1e-10, fitIntercept=True, labelCol="_y", featuresCol="_x")
+    model = glr.fit(data)
+    summary = model.summary
+    iterations = summary.numIterations
+    deviance, null_deviance = summary.deviance, summary.nullDeviance
     try:
-        model = glr.fit(data)
-        summary = model.summary
-        iterations = summary.numIterations
-        deviance, null_deviance = summary.deviance, summary.nullDeviance
         se = list(summary.coefficientStandardErrors)
-    except Exception:
-        empty.converged = False
-        return empty
+    except Exception as error:
+        # Collinear covariates leave probabilities well defined, but not single coefficients' errors.
+        if "Std. Error" not in str(error):
+            raise
+        se = [None] * (len(used) + 1)
     converged = iterations < MAX_ITER
     coefs = list(model.coefficients)
     separated = deviance < 1e-8 * max(null_deviance, 1.0) or any(abs(c) > 1e6 for c in coefs)
@@ -148,10 +148,14 @@ def term_table(spark: SparkSession, fit: LogitFit) -> DataFrame:
     import math
     rows = []
     for term, b, se in zip(fit.terms, fit.coef, fit.std_err):
-        if not fit.ok or b is None or se is None:
+        if not fit.ok or b is None:
             rows.append((term, None, None, None, None, None, None, None))
             continue
-        b, se = float(b), float(se)
+        b = float(b)
+        if se is None:
+            rows.append((term, b, None, None, None, math.exp(b) if b < 700 else None, None, None))
+            continue
+        se = float(se)
         z = b / se if se > 0 else None
         rows.append((term, b, se, z, normal_two_sided(z) if z is not None else None,
                      math.exp(b) if b < 700 else None, b - Z_95 * se, b + Z_95 * se))

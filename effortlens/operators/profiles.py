@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from effortlens.functions.ordering import exact_quantiles
 from effortlens.functions.summaries import (
     box_stats, describe, join_on_keys, text, value_counts)
+from effortlens.operators.binning import bin_ranges, collect_edges, quantile_bin_index
 
 # The seven effort labels in score order, 1 (hardest) to 7 (easiest).
 SCORE_LABELS = ["Very Difficult", "Difficult", "Somewhat Difficult", "Neutral",
@@ -141,48 +141,15 @@ def cohort_variation(features: DataFrame, score: str = "score") -> DataFrame:
                              F.col("std_score") / F.col("mean_score")).alias("variation"))
 
 
-def collect_edges(df: DataFrame, column: str, n: int) -> list[float]:
-    """The quantile edges 0, 1/n, ..., 1 of a column, merged where equal.
-
-    Edges are exact (see ``exact_quantiles``) and rounded to nine places so
-    that interpolation noise cannot split a tie; equal edges are merged.
-    At most n + 1 values reach the driver.
-    """
-    raw = exact_quantiles(df, column, [i / n for i in range(n + 1)])
-    if not raw:
-        return []
-    rounded = df.sparkSession.createDataFrame([(raw,)], "e array<double>") \
-        .select(F.array_distinct(F.transform("e", lambda e: F.round(e, 9)))).first()[0]
-    return list(rounded)
-
-
-def bin_index(column: str, edges: Sequence[float]):
-    """Right-closed bin number from sorted edges; the minimum falls in bin 1."""
-    v = F.col(column).cast("double")
-    inner = list(edges)[1:-1]
-    below = sum((F.when(v > F.lit(float(e)), 1).otherwise(0) for e in inner), F.lit(0))
-    return F.when(v.isNotNull(), below + 1).cast("int")
-
-
-def edge_table(spark, edges: Sequence[float], name: str = "bin") -> DataFrame:
-    """One row per bin with its lower and upper edge."""
-    rows = [(i + 1, float(edges[i]), float(edges[i + 1])) for i in range(len(edges) - 1)]
-    if not rows and edges:
-        rows = [(1, float(edges[0]), float(edges[0]))]
-    schema = T.StructType([T.StructField(name, T.IntegerType()), T.StructField("lower", T.DoubleType()),
-                           T.StructField("upper", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
-
-
 def score_by_quantile(features: DataFrame, column: str = "logins", n: int = 4,
                       score: str = "score") -> DataFrame:
     """Mean score within each quantile range of a column, beside the overall mean."""
     rows = features.filter(F.col(column).isNotNull())
     edges = collect_edges(rows, column, n)
-    per_bin = rows.groupBy(bin_index(column, edges).alias("bin")).agg(
+    per_bin = rows.groupBy(quantile_bin_index(column, edges).alias("bin")).agg(
         F.count(F.lit(1)).alias("responses"), F.avg(score).alias("mean_score"))
     overall = rows.agg(F.avg(score)).scalar()
-    out = edge_table(features.sparkSession, edges).join(per_bin, "bin", "left")
+    out = bin_ranges(features.sparkSession, edges).join(per_bin, "bin", "left")
     return out.select(F.col("bin").cast("int"), "lower", "upper",
                       F.coalesce(F.col("responses"), F.lit(0)).cast("long").alias("responses"),
                       "mean_score", overall.alias("overall_mean"))

@@ -15,19 +15,13 @@ WAVES = "survey_waves"
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_key: str | None = None) -> DataFrame:
     """One Parquet table of an export folder, by name.
 
-    With ``spread_key``, a table stored in fewer splits than the cluster has
-    cores is hash-partitioned on that key first, so per-row parsing runs on
-    every core.  A later grouping or de-duplication on the same key reuses
-    that partitioning instead of shuffling again.  Large tables already scan
-    in many splits and are left as they are.
+    With ``spread_key``, rows are hash-partitioned on that key: use it where a
+    grouping or de-duplication on the same key follows, which then needs no
+    shuffle of its own.
     """
     ship_package(spark)
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread_key:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores * 2, spread_key)
-    return df
+    return df.repartition(spread_key) if spread_key else df
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

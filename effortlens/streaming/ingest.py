@@ -57,15 +57,19 @@ def answer_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
 
     Without ``dedupe_delay`` every ``response_id`` seen stays in state, which
     is exact for any arrival order.  With a delay (the largest disorder of
-    ``loaded_at`` in the stream), a watermark bounds the state instead.
+    ``loaded_at`` in the stream), a watermark bounds the state instead: an id
+    is forgotten once answers loaded that much later have arrived.  Answers
+    without a score never reach the feature table and take up no state.
     """
     _use_rocksdb(spark)
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(source_dir)
+    raw = reader.parquet(source_dir).where("score IS NOT NULL")
     if dedupe_delay:
-        return raw.withWatermark("loaded_at", dedupe_delay).dropDuplicatesWithinWatermark(["response_id"])
+        # Watermarks need an instant; loaded_at is wall-clock time without a zone.
+        timed = raw.withColumn("_loaded", F.col("loaded_at").cast("timestamp")).withWatermark("_loaded", dedupe_delay)
+        return timed.dropDuplicatesWithinWatermark(["response_id"]).drop("_loaded")
     return raw.dropDuplicates(["response_id"])
 
 

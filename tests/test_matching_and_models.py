@@ -163,11 +163,10 @@ def test_exact_quantiles_equal_spark_percentile(spark, monkeypatch, rows_per_ran
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quantile_edges_equal_spark_percentile_on_tables(spark, folder):
     import os
-    from effortlens.operators.profiles import collect_edges
+    from effortlens.operators.binning import collect_edges
     from effortlens.plans import jobs
     feats = jobs.features(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     for column, n in [("page_views_30d", 5), ("plan_amount", 4), ("seats", 10), ("leads_per_seat", 3)]:
-        want = feats.agg(F.array_distinct(F.transform(
-            F.percentile(F.col(column).cast("double"), [i / n for i in range(n + 1)]),
-            lambda e: F.round(e, 9)))).first()[0] or []
-        assert collect_edges(feats, column, n) == list(want), column
+        want = feats.agg(F.array_distinct(F.percentile(
+            F.col(column).cast("double"), [i / n for i in range(n + 1)]))).first()[0] or []
+        assert collect_edges(feats, column, n) == pytest.approx(list(want), rel=1e-12), column
