@@ -20,6 +20,8 @@ from effortlens.llm.text_arrays import BASE, TOKEN_CLASSES, mix, runs, text_slic
 
 # A word that follows itself is one feature, whatever the word.
 REPEATED = np.uint64(1)
+# Weights are added up as whole multiples of 1 / SCALE.
+SCALE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -99,16 +101,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: FitSettings = FitS
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
                 seen += [(index[a:b], value[a:b], label[first + i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         if seen:
-            weights = follow_the_leader(seen, settings).astype("<f4")
-            yield pa.RecordBatch.from_arrays([pa.array([len(seen)]), pa.array([weights.tobytes()], pa.binary())],
-                                             names=["examples", "weights"])
-
-    shares = examples.mapInArrow(fit, "examples long, weights binary").collect()
-    if not shares:
-        return np.zeros(1 << settings.bits, np.float32)
-    shares.sort(key=lambda r: (r["examples"], bytes(r["weights"])))
-    return np.average([np.frombuffer(r["weights"], "<f4") for r in shares], axis=0,
-                      weights=[r["examples"] for r in shares]).astype(np.float32)
+            weights = follow_the_leader(seen, settings)
+            used = np.flatnonzero(weights)
+            total = np.rint(weights[used] * len(seen) * SCALE).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total, len(seen)))],
+                                             names=["index", "total"])
+
+    # One row per weight reaches the driver, however many shares there are; whole numbers add up the same in any order.
+    sums = examples.mapInArrow(fit, "index long, total long").groupBy("index").agg(F.sum("total").alias("total")).toPandas()
+    weights, learned = np.zeros(1 << settings.bits), sums["index"] >= 0
+    if len(sums):
+        seen = sums.loc[~learned, "total"].iloc[0]
+        weights[sums.loc[learned, "index"]] = sums.loc[learned, "total"] / SCALE / seen
+    return weights.astype(np.float32)
 
 
 def text_scores(texts: pa.Array, weights: np.ndarray, bits: int) -> np.ndarray:
