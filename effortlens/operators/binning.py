@@ -23,6 +23,7 @@ EQUAL_WIDTH_COLUMNS = ["seats", "leads", "logins", "page_views_30d", "plan_amoun
 # Monthly ad-cost brackets (upper bounds), and cost-per-lead brackets.
 COST_BRACKETS = [0.0, 500.0, 1000.0, 2000.0, 3000.0, math.inf]
 COST_PER_LEAD_BRACKETS = [0.0, 10.0, 25.0, 50.0, 100.0, math.inf]
+COST_PER_LEAD_LABELS = ["Very Efficient", "Efficient", "Average", "Inefficient", "Very Inefficient"]
 
 
 def equal_width_edges(df: DataFrame, columns: Sequence[str], n: int = 4) -> dict[str, list[float]]:

@@ -8,7 +8,7 @@ to number its matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortlens.functions.summaries import describe, value_counts
@@ -90,14 +90,42 @@ def churn_by_horizon(labelled: DataFrame, horizons=HORIZONS) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("_s.rows"), F.col("_all")).alias("percent"))
 
 
+def score_band(score: str = "score") -> Column:
+    """Name of the effort-score band, null outside all bands."""
+    return F.coalesce(*[F.when(F.col(score).between(lo, hi), F.lit(name)) for name, lo, hi in SCORE_BANDS])
+
+
+def churn_survival(features: DataFrame, churn: DataFrame, score: str = "score") -> DataFrame:
+    """Kaplan-Meier share of answers whose site hasn't cancelled, per score band and day with cancellations.
+
+    An answer ends with its site's first cancellation at or after it; without
+    one it is followed up to the latest cancellation of any site, and left
+    out if it came later.  Each cancellation covers the time since the site's
+    one before, so an answer meets one row of the join at most.
+    """
+    times = churn.filter(F.col("site_id").isNotNull()).select("site_id", "cancelled_at").distinct()
+    spans = times.withColumn("after", F.lag("cancelled_at").over(Window.partitionBy("site_id").orderBy("cancelled_at")))
+    # As a written table they leave Spark free to split a site with very many answers.
+    spans = write_parquet(spans, work_dir(features.sparkSession, "cancellation-spans")).alias("c")
+    answers = features.filter(F.col("site_id").isNotNull()) \
+        .select("site_id", "responded_at", score_band(score).alias("band")).filter(F.col("band").isNotNull()).alias("a")
+    ended = answers.join(spans, F.expr("a.site_id = c.site_id and a.responded_at <= c.cancelled_at "
+                                       "and (c.after is null or a.responded_at > c.after)"), "left")
+    last = churn.agg(F.max("cancelled_at")).scalar()
+    followed = ended.withColumn("until", F.coalesce("cancelled_at", last)).filter(F.col("responded_at") <= F.col("until"))
+    days = followed.groupBy("band", floor_days("responded_at", "until").alias("day")).agg(
+        F.count(F.lit(1)).alias("leaving"), F.count("cancelled_at").alias("events"))
+    # One row per band and day: the windows grow with the time span, not with the answers.
+    from_day = Window.partitionBy("band").orderBy(F.desc("day"))
+    up_to_day = Window.partitionBy("band").orderBy("day")
+    curve = days.withColumn("at_risk", F.sum("leaving").over(from_day)).filter(F.col("events") > 0)
+    return curve.select("band", "day", "at_risk", "events",
+                        F.product(1 - F.col("events") / F.col("at_risk")).over(up_to_day).alias("survival"))
+
+
 def churn_by_score_band(labelled: DataFrame, score: str = "score") -> DataFrame:
     """Rows, churned rows and churn percent per effort-score band; empty bands omitted."""
-    s = F.col(score)
-    band = None
-    for name, lo, hi in reversed(SCORE_BANDS):
-        band = F.when(s.between(lo, hi), F.lit(name)) if band is None else \
-            F.when(s.between(lo, hi), F.lit(name)).otherwise(band)
-    return labelled.select(band.alias("band"), "churned").filter(F.col("band").isNotNull()) \
+    return labelled.select(score_band(score).alias("band"), "churned").filter(F.col("band").isNotNull()) \
         .groupBy("band").agg(F.count(F.lit(1)).alias("rows"), F.count_if("churned").alias("churned")) \
         .select("band", "rows", "churned", (F.lit(100.0) * F.col("churned") / F.col("rows")).alias("churn_percent"))
 

@@ -218,6 +218,19 @@ def score_density(features: DataFrame, group: str = "wave", primary_only: bool =
     return density_from_counts(counts, ["group"], score, "w", points)
 
 
+def cohort_density_shares(features: DataFrame, group: str = "rollout_cohort", points: int = 200,
+                          score: str = "score") -> DataFrame:
+    """Score density per group, scaled by the group's share of all rows, so that areas compare group sizes."""
+    counts = value_counts(features.select(text(group).alias("group"), score).filter(F.col("group").isNotNull()),
+                          ["group"], score)
+    sizes = features.select(text(group).alias("group")).filter(F.col("group").isNotNull()) \
+        .groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum("n")).scalar()
+    curves = density_from_counts(counts, ["group"], score, "w", points)
+    return curves.join(sizes, "group").withColumn("share", F.col("n") / total) \
+        .select("group", "point", "x", "share", (F.col("share") * F.col("density")).alias("density"))
+
+
 def density_from_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
                         points: int = 200) -> DataFrame:
     """Kernel density per group from (group, value, weight) counts."""

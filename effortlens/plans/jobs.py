@@ -166,6 +166,10 @@ def run_score_density(spark, data_dir):
     return prof.score_density(features(spark, data_dir))
 
 
+def run_cohort_density_shares(spark, data_dir):
+    return prof.cohort_density_shares(features(spark, data_dir))
+
+
 def run_category_flows(spark, data_dir):
     return prof.category_flows(features(spark, data_dir))
 
@@ -244,6 +248,11 @@ def run_spend_bracket_analysis(spark, data_dir):
     return spend_bracket_analysis(_ad_joined_once(spark, data_dir))
 
 
+def run_cost_per_lead_study(spark, data_dir):
+    from effortlens.operators.ad_spend import cost_per_lead_study
+    return cost_per_lead_study(_ad_joined_once(spark, data_dir))
+
+
 def run_efficiency_vs_population(spark, data_dir):
     from effortlens.operators.ad_spend import efficiency_vs_population
     return efficiency_vs_population(_ad_joined_once(spark, data_dir), ad_spend(spark, data_dir))
@@ -345,6 +354,11 @@ def run_churn_by_score_band(spark, data_dir):
     return churn_by_score_band(labelled(spark, data_dir))
 
 
+def run_churn_survival(spark, data_dir):
+    from effortlens.operators.churn import churn_survival
+    return churn_survival(features(spark, data_dir), churn(spark, data_dir))
+
+
 def run_score_by_churn(spark, data_dir):
     from effortlens.operators.churn import score_by_churn
     return score_by_churn(labelled_once(spark, data_dir))

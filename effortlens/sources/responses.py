@@ -34,6 +34,32 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+# Columns of the raw export and their types; counts and times still in text are parsed below.
+RAW_TYPES = {
+    "response_id": "bigint",
+    "score": "int",
+    "score_label": "string",
+    "responded_at": "string",
+    "account_started": "string",
+    "site_id": "string",
+    "fe_site_id": "string",
+    "site_name": "string",
+    "site_type": "string",
+    "user_type": "string",
+    "user_ref": "string",
+    "partner": "string",
+    "addon_status": "string",
+    "region": "string",
+    "seats": "bigint",
+    "leads": "bigint",
+    "logins": "bigint",
+    "page_views_30d": "bigint",
+    "plan_amount": "double",
+    "community_pages": "string",
+    "content_pages": "string",
+    "loaded_at": "timestamp_ntz",
+}
+
 _TEXT_COLUMNS = ["score_label", "site_id", "fe_site_id", "site_name", "site_type",
                  "user_type", "user_ref", "partner", "addon_status", "region"]
 
@@ -44,7 +70,9 @@ def read_responses(raw: DataFrame) -> DataFrame:
     Missing-value tokens become null, the two timestamps are parsed from
     their three layouts, and the page counts are read as numbers with
     thousands separators removed.  Copies are kept: one row per input row.
+    A missing column, or one of the wrong type, raises ``ValueError``.
     """
+    check_columns(raw)
     cols = {
         "response_id": F.col("response_id").cast("long"),
         "score": F.col("score").cast("int"),
@@ -61,17 +89,24 @@ def read_responses(raw: DataFrame) -> DataFrame:
     }
     for name in _TEXT_COLUMNS:
         cols[name] = null_if_missing(F.col(name).cast("string"))
-    typed = raw.select([cols[f.name].cast(f.dataType).alias(f.name) for f in RESPONSE_SCHEMA])
-    validate_schema(typed, RESPONSE_SCHEMA)
-    return typed
+    return raw.select([cols[f.name].cast(f.dataType).alias(f.name) for f in RESPONSE_SCHEMA])
+
 
+def check_columns(raw: DataFrame) -> None:
+    """Raise if the raw export lacks a column or holds one of another kind than declared.
 
-def validate_schema(df: DataFrame, schema: T.StructType) -> None:
-    """Raise if the frame's column names or types differ from the declared schema."""
-    got = [(f.name, f.dataType) for f in df.schema]
-    want = [(f.name, f.dataType) for f in schema]
-    if got != want:
-        raise ValueError(f"schema mismatch: {got} != {want}")
+    Widths don't matter (an ``int`` serves for a ``bigint``), nor do time
+    zones; a column without any value may have the type ``void``.
+    """
+    kinds = {"tinyint": "whole number", "smallint": "whole number", "int": "whole number", "bigint": "whole number",
+             "float": "number", "double": "number", "timestamp": "time", "timestamp_ntz": "time"}
+    found = {f.name: f.dataType.simpleString() for f in raw.schema}
+    for name, wanted in RAW_TYPES.items():
+        if name not in found:
+            raise ValueError(f"column {name} is missing")
+        got = found[name]
+        if got != "void" and kinds.get(got, got) != kinds.get(wanted, wanted):
+            raise ValueError(f"column {name} has type {got} instead of {wanted}")
 
 
 def backfill_site_id(responses: DataFrame) -> DataFrame:
