@@ -208,8 +208,11 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
     found = (dealt(postings, "vector_part", "query_part").groupBy(*keys)
              .cogroup(dealt(reads, "query_part", "vector_part").groupBy(*keys))
              .applyInArrow(best_of_list, f"asked {id_type}, near array<struct<away: double, id: {id_type}>>"))
-    nearest = stored(found.groupBy("asked").agg(F.slice(F.array_sort(F.array_distinct(
-        F.flatten(F.collect_list("near")))), 1, k + 1).alias("near")), "nearest")
+    # A vector found in several lists comes as equal neighbours once all are sorted; one pass drops the copies.
+    # The one-element array binds the sorted hits, so that they are computed once.
+    hits = F.sort_array(F.flatten(F.collect_list("near")))
+    once = F.transform(F.array(hits), lambda near: F.filter(near, lambda hit, i: (i == 0) | (hit != F.get(near, i - 1))))[0]
+    nearest = stored(found.groupBy("asked").agg(F.slice(once, 1, k + 1).alias("near")), "nearest")
 
     answers = asked.join(stored(distinct, "distinct"), ["key", "vector"]).join(nearest, "asked")
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, k)
