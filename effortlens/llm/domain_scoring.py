@@ -1,58 +1,100 @@
 """Selecting documents like a target corpus by cross-entropy difference.
 
-Two n-gram models, one of the target texts and one of all texts, share one
-vocabulary, order and smoothing.  A text's score is its loss per token under
-the target model minus that under the background model: the lower, the more
-it looks like the target.  Tokens are characters, so the vocabulary suits any
-language and both models have a fixed size whatever the corpus.
+Two word-pair models, one of the target texts and one of all texts scaled to
+the same size, share one vocabulary and smoothing.  A text's score is its loss per token under the
+target model minus that under the background model: the lower, the more it
+looks like the target.
+
+Pair counts cover the whole corpus and stay a distributed table.  The most
+frequent pairs, up to a fixed number, travel to the tasks that read texts;
+the others, none of which is common, are looked up by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from effortlens.llm.frames import bounded_sample, stored
-from effortlens.llm.text_arrays import text_slices
+from effortlens.llm.text_arrays import TOKEN_CLASSES, runs, text_slices
 
-# Stands before the first character of a text.
+# Stands before the first token of a text.
 START = 0
-BITS = 21
+# How many occurrences the less specific estimate weighs in a more specific one.
+SMOOTHING = 50.0
 
 
-@dataclass
-class LossModels:
-    """Loss of each token after its two predecessors, in nats, under both models.
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every token; a text with tokens begins with ``START``."""
+    hashes, counts = runs(data, offsets, TOKEN_CLASSES)
+    counts = counts + (counts > 0)
+    text = np.repeat(np.arange(len(counts)), counts)
+    later = np.zeros(len(text), bool)
+    later[1:] = text[1:] == text[:-1]
+    token = np.full(len(text), START, np.int64)
+    token[later] = hashes.view(np.int64)
+    return text, token
 
-    ``tokens`` maps code points to the vocabulary; characters outside it share
-    token 1.
-    """
-    tokens: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
 
+@dataclass
+class WordCounts:
+    """Occurrences in target texts (row 0) and in all texts (row 1).
 
-def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts, two ``START`` before each, and the number of points of each text."""
-    texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:])]
-    points = np.frombuffer("".join("\0\0" + t for t in texts).encode("utf-32-le", "replace"), "<u4")
-    return points.astype(np.int64), np.array([len(t) + 2 for t in texts], np.int64)
+    ``words`` are sorted hashes.  Word number 0 stands for all others, the
+    word at place i has number i + 1.  ``pairs`` are sorted too.
+    """
+    words: np.ndarray
+    singles: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    def text_pairs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and pair key (number of the word before, own number) of every token."""
+        text, token = tokens(data, offsets)
+        place = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
+        number = np.where(self.words[place] == token, place + 1, 0)
+        inside = text[1:] == text[:-1]
+        return text[1:][inside], (number[:-1] << 32 | number[1:])[inside]
+
+    @cached_property
+    def scale(self) -> np.ndarray:
+        """What makes both models equally large, so that smoothing weighs the same in both."""
+        total = self.singles.sum(axis=1, keepdims=True)
+        return total[0] / np.maximum(total, 1)
+
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """Smoothed share of each word among all tokens."""
+        alone = self.singles * self.scale
+        alone[:, np.searchsorted(self.words, START) + 1] = 0
+        return (alone + 1) / (alone.sum(axis=1, keepdims=True) + alone.shape[1])
+
+    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Loss in nats of the second word of each pair after the first, under both models.
+
+        The end of a text counts as a follower of its last word, but isn't scored.
+        """
+        before, word = pairs >> 32, pairs & 0xFFFFFFFF
+        return -np.log((counts * self.scale + SMOOTHING * self.shares[:, word])
+                       / (self.singles[:, before] * self.scale + SMOOTHING))
 
 
-def trigrams(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of every token in ``points`` and its text."""
-    token = np.ones(len(points), bool)
-    starts = np.cumsum(sizes) - sizes
-    token[starts] = token[starts + 1] = False
-    return np.flatnonzero(token), np.repeat(np.arange(len(sizes)), sizes - 2)
+@dataclass
+class LossModels:
+    """Both models: what every task holds, and the table ``pair``, ``n_target``, ``n`` of all pairs."""
+    counts: WordCounts
+    pairs: DataFrame
 
 
-def count_trigrams(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Character trigrams over all whole texts: ``gram``, ``n`` and ``n_target``."""
+def count_keys(docs: DataFrame, target_ids: DataFrame,
+               keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Occurrences of every key that ``keys_of`` finds in the whole texts: ``key``, ``n_target`` and ``n``."""
     flagged = (docs.select("doc_id", "text").join(F.broadcast(target_ids.withColumn("target", F.lit(True))), "doc_id", "left")
                .select("text", F.coalesce("target", F.lit(False)).alias("target")))
 
@@ -60,86 +102,115 @@ def count_trigrams(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         for rows in batches:
             target = rows.column(1).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(rows.column(0)):
-                points, sizes = code_points(data, offsets)
-                at, text = trigrams(points, sizes)
-                gram = points[at - 2] << 2 * BITS | points[at - 1] << BITS | points[at]
-                wanted = target[first + text]
-                for some, share in ((gram[wanted], 1), (gram[~wanted], 0)):
-                    keys, n = np.unique(some, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(n * share)],
-                                                     names=["gram", "n", "n_target"])
-
-    return (flagged.mapInArrow(count, "gram long, n long, n_target long")
-            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-def losses(counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
-    """Losses from trigram counts, each order smoothed with the one below."""
-    size = counts.shape[0]
-    pairs, single = counts.sum(axis=0), counts.sum(axis=(0, 1))
-    p = (single + 1) / (single.sum() + size)
-    p = (pairs + smoothing * p) / (pairs.sum(axis=1, keepdims=True) + smoothing)
-    p = (counts + smoothing * p) / (counts.sum(axis=2, keepdims=True) + smoothing)
-    return -np.log(p).astype(np.float32)
-
-
-def fit_models(docs: DataFrame, target_ids: DataFrame, vocabulary: int = 128, max_targets: int = 50_000) -> LossModels:
+                text, key = keys_of(data, offsets)
+                keys, place = np.unique(key, return_inverse=True)
+                wanted = np.bincount(place, target[first + text], len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(wanted), pa.array(np.bincount(place, minlength=len(keys)))],
+                                                 names=["key", "n_target", "n"])
+
+    return (flagged.mapInArrow(count, "key long, n_target long, n long")
+            .groupBy("key").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n")))
+
+
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """Rows whose count reaches the least power of two that at most ``limit`` rows reach."""
+    level = F.length(F.bin(column))
+    kept, least = 0, 64
+    for row in counts.where(F.col(column) > 0).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += row["count"]
+        if kept > limit:
+            break
+        least = row["level"]
+    return counts.where((F.col(column) > 0) & (level >= least))
+
+
+def fit_models(docs: DataFrame, target_ids: DataFrame, vocabulary: int = 1 << 20, frequent: int = 1 << 20,
+               max_targets: int = 50_000) -> LossModels:
     """Fit both models: counts cover every document; ``target_ids`` (``doc_id``) names the target texts.
 
     About ``max_targets`` target ids at most are used, chosen by id, since
-    their list is sent to all tasks.  The vocabulary holds the most frequent
-    characters of all texts.
+    their list is sent to all tasks.  The vocabulary holds words found twice
+    or more in target texts, the most frequent ones if there are over
+    ``vocabulary``.  Without target texts all words count as one and all
+    scores are 0.
     """
     ids = bounded_sample(target_ids.where("doc_id is not null").select("doc_id").distinct(), "doc_id", max_targets)
-    counts = stored(count_trigrams(docs, ids), "trigrams")
-    low = (1 << BITS) - 1
-    frequent = (counts.groupBy(F.col("gram").bitwiseAND(low).alias("point")).agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "point").limit(vocabulary - 2).collect())
-    tokens = np.ones(0x110000, np.uint8 if vocabulary <= 256 else np.int32)
-    tokens[START] = 0
-    known = {START: 0} | {r["point"]: i + 2 for i, r in enumerate(frequent)}
-    tokens[list(known)] = list(known.values())
-
-    mapping = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    parts = [F.coalesce(mapping[F.shiftright("gram", BITS * k).bitwiseAND(low).cast("int")], F.lit(1)) for k in (2, 1, 0)]
-    table = (counts.select(*[p.alias(n) for p, n in zip(parts, "abc")], "n", "n_target").groupBy("a", "b", "c")
-             .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())  # vocabulary ** 3 rows at most
-    models = []
-    for column in ("n_target", "n"):
-        cube = np.zeros((vocabulary,) * 3, np.float64)
-        cube[table["a"], table["b"], table["c"]] = table[column]
-        models.append(losses(cube).ravel())
-    return LossModels(tokens, *models)
+    words = stored(count_keys(docs, ids, tokens), "word-counts")
+    known = most_frequent(words.where((F.col("n_target") > 1) & (F.col("key") != START)), "n_target", vocabulary)
+    known = known.union(words.where(F.col("key") == START)).toPandas().sort_values("key")
+    total = words.agg(F.sum("n_target"), F.sum("n")).first()
+    if not len(known):
+        known.loc[0] = (START, 0, 0)
+    singles = known[["n_target", "n"]].to_numpy(np.float64).T
+    others = np.array([[n or 0] for n in total]) - singles.sum(axis=1, keepdims=True)
+    counts = WordCounts(known["key"].to_numpy(np.int64), np.hstack([others, singles]), np.zeros(0, np.int64), np.zeros((2, 0)))
+
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    pairs = stored(count_keys(docs, ids, lambda data, offsets: shared.value.text_pairs(data, offsets))
+                   .withColumnRenamed("key", "pair"), "pair-counts")
+    common = most_frequent(pairs, "n", frequent).toPandas().sort_values("pair")
+    counts = WordCounts(counts.words, counts.singles, common["pair"].to_numpy(np.int64),
+                        common[["n_target", "n"]].to_numpy(np.float64).T)
+    return LossModels(counts, pairs)
 
 
 def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
-    Null and empty texts have no tokens and losses and score of 0.  Other
-    input columns are ignored.
+    Null and empty texts have no tokens and losses and score of 0.  Repeated
+    rows are scored alike.  Other input columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(models.counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        size = round(len(model.target) ** (1 / 3))
+        """Losses over frequent pairs, and the other pairs with the times they occur."""
+        model, row = shared.value, TaskContext.get().partitionId() << 33
         for rows in batches:
-            count, target, background = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows))
+            count, loss = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
+            owners, others, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, data, offsets in text_slices(rows.column(1)):
-                points, sizes = code_points(data, offsets)
-                at, text = trigrams(points, sizes)
-                token = model.tokens[points].astype(np.int64)
-                gram = (token[at - 2] * size + token[at - 1]) * size + token[at]
-                here = slice(first, first + len(sizes))
-                count[here] = sizes - 2
-                target[here] = np.bincount(text, model.target[gram], len(sizes))
-                background[here] = np.bincount(text, model.background[gram], len(sizes))
-            per_token = np.maximum(count, 1)
+                text, pair = model.text_pairs(data, offsets)
+                here = slice(first, first + len(offsets) - 1)
+                count[here] = np.bincount(text, minlength=len(offsets) - 1)
+                pairs, place = np.unique(pair, return_inverse=True)
+                at = np.searchsorted(model.pairs, pairs)
+                found = np.isin(pairs, model.pairs, assume_unique=True)
+                each = np.zeros((2, len(pairs)))
+                each[:, found] = model.losses(pairs[found], model.pair_counts[:, at[found]])
+                for k in range(2):
+                    loss[k, here] = np.bincount(text, each[k, place], len(offsets) - 1)
+                rare = ~found[place]
+                cells, n = np.unique(text[rare] * len(pairs) + place[rare], return_counts=True)
+                owners.append(first + cells // max(len(pairs), 1))
+                others.append(pairs[cells % max(len(pairs), 1)])
+                times.append(n)
+            ends = np.append(0, np.bincount(np.concatenate(owners), minlength=len(rows)).cumsum()).astype(np.int32)
+            rest = pa.StructArray.from_arrays([pa.array(np.concatenate(others)), pa.array(np.concatenate(times))], ["pair", "times"])
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(count), pa.array(target / per_token), pa.array(background / per_token),
-                 pa.array((target - background) / per_token)],
-                names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+                [pa.array(np.arange(row, row + len(rows))), rows.column(0), pa.array(count), pa.array(loss[0]),
+                 pa.array(loss[1]), pa.ListArray.from_arrays(ends, rest)],
+                names=["row", "doc_id", "n_tokens", "target", "background", "rest"])
+            row += len(rows)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            pair, times, n_target, n = (rows.column(i).to_numpy() for i in range(1, 5))
+            loss = shared.value.losses(pair, np.stack([n_target, n])) * times
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1])],
+                                             names=["row", "rest_target", "rest_background"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double, score double")
+    scored = stored(docs.select("doc_id", "text").mapInArrow(
+        score, f"row long, doc_id {id_type}, n_tokens long, target double, background double, "
+               "rest array<struct<pair: long, times: long>>"), "partial-losses")
+    rest = (scored.select("row", F.explode("rest").alias("r")).select("row", "r.pair", "r.times").join(models.pairs, "pair", "left")
+            .select("row", "pair", "times", F.coalesce("n_target", F.lit(0)), F.coalesce("n", F.lit(0)))
+            .mapInArrow(price, "row long, rest_target double, rest_background double")
+            .groupBy("row").agg(F.sum("rest_target").alias("rest_target"), F.sum("rest_background").alias("rest_background")))
+
+    def per_token(name: str):
+        return (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0.0))) / F.greatest("n_tokens", F.lit(1))
+
+    return (scored.drop("rest").join(rest, "row", "left")
+            .select("doc_id", "n_tokens", per_token("target").alias("target_loss"), per_token("background").alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))

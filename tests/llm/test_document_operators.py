@@ -1,7 +1,9 @@
 """Language, quality, rules, domain scores and URL verdicts on small made-up rows."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,34 @@ def test_target_like_texts_get_lower_scores(documents, odd_documents):
     assert all(r["score"] == pytest.approx(r["target_loss"] - r["background_loss"], abs=1e-6) for r in got)
     odd = domain_scoring.score_documents(odd_documents, models).collect()
     assert len(odd) == 9 and {r["n_tokens"] for r in odd if r["doc_id"] in (1, 2)} == {0}
+    assert domain_scoring.score_documents(odd_documents.limit(0), models).count() == 0
+    untaught = domain_scoring.fit_models(odd_documents, odd_documents.select("doc_id").limit(0))
+    assert {r["score"] for r in domain_scoring.score_documents(odd_documents, untaught).collect()} == {0.0}
+
+
+def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents):
+    texts = ["a b a b c", "a b d d", "c a b a", None, "a b a b c", "d d d e"]
+    target = {0, 2, 4}
+    docs = documents(texts)
+    words = [["<start>", *(t or "").split()] if t else [] for t in texts]
+    seen = Counter(w for i in target for w in words[i] if w != "<start>")
+    words = [[w if w == "<start>" or seen[w] > 1 else "<other>" for w in text] for text in words]
+    size = len({w for w in seen if seen[w] > 1}) + 2
+
+    def plain_loss(text, among):
+        singles = Counter(w for i in among for w in words[i])
+        pairs = Counter(p for i in among for p in zip(words[i], words[i][1:]))
+        scale = sum(len(words[i]) for i in target) / sum(singles.values())
+        total = scale * sum(n for w, n in singles.items() if w != "<start>")
+        return sum(-math.log((scale * pairs[v, w] + 50 * (scale * singles[w] + 1) / (total + size)) / (scale * singles[v] + 50))
+                   for v, w in zip(text, text[1:])) / max(len(text) - 1, 1)
+
+    for frequent in (0, 3, 1000):
+        models = domain_scoring.fit_models(docs, docs.where("doc_id in (0, 2, 4)").select("doc_id"), frequent=frequent)
+        for r in domain_scoring.score_documents(docs, models).collect():
+            text = words[r["doc_id"]]
+            assert r["target_loss"] == pytest.approx(plain_loss(text, target))
+            assert r["background_loss"] == pytest.approx(plain_loss(text, range(len(texts))))
 
 
 def test_blocks_reach_aliases_and_allow_goes_first(spark):
