@@ -195,7 +195,7 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             pair, times, n_target, n = (rows.column(i).to_numpy() for i in range(1, 5))
-            loss = shared.value.losses(pair, np.stack([n_target, n])) * times
+            loss = (shared.value.losses(pair, np.stack([n_target, n])) * times).astype(np.float32)  # half the bytes to exchange
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1])],
                                              names=["row", "rest_target", "rest_background"])
 
@@ -205,7 +205,7 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
                "rest array<struct<pair: long, times: long>>"), "partial-losses")
     rest = (scored.select("row", F.explode("rest").alias("r")).select("row", "r.pair", "r.times").join(models.pairs, "pair", "left")
             .select("row", "pair", "times", F.coalesce("n_target", F.lit(0)), F.coalesce("n", F.lit(0)))
-            .mapInArrow(price, "row long, rest_target double, rest_background double")
+            .mapInArrow(price, "row long, rest_target float, rest_background float")
             .groupBy("row").agg(F.sum("rest_target").alias("rest_target"), F.sum("rest_background").alias("rest_background")))
 
     def per_token(name: str):
