@@ -5,23 +5,22 @@ the same size, share one vocabulary and smoothing.  A text's score is its loss p
 target model minus that under the background model: the lower, the more it
 looks like the target.
 
-Pair counts cover the whole corpus and stay a distributed table.  The most
-frequent pairs, up to a fixed number, travel to the tasks that read texts;
-the others, none of which is common, are looked up by a join.
+Word and pair counts cover the whole corpus and stay distributed tables.  The
+most frequent words and pairs, up to a fixed number, travel to the tasks that
+read texts; the others, none of which is common, are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from effortlens.llm.frames import bounded_sample, stored
+from effortlens.llm.frames import stored
 from effortlens.llm.text_arrays import TOKEN_CLASSES, runs, text_slices
 
 # Stands before the first token of a text.
@@ -42,116 +41,194 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text, token
 
 
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is among the sorted ones, and whether it is there at all."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return place, sorted_keys[place] == keys
+
+
+class RareWords:
+    """Less frequent words of the vocabulary that occur in a batch of texts, from its column ``rare``."""
+    TYPE = "array<struct<key: long, number: long, n_target: long, n: long>>"
+
+    def __init__(self, column: pa.Array):
+        found = column.flatten()
+        number, first = np.unique(found.field("number").to_numpy(), return_index=True)
+        self.numbers = number
+        self.singles = np.stack([found.field(c).to_numpy()[first] for c in ("n_target", "n")]).astype(np.float64)
+        keys = found.field("key").to_numpy()[first]
+        order = np.argsort(keys)
+        self.keys, self.key_numbers = keys[order], number[order]
+
+
 @dataclass
 class WordCounts:
     """Occurrences in target texts (row 0) and in all texts (row 1).
 
-    ``words`` are sorted hashes.  Word number 0 stands for all others, the
-    word at place i has number i + 1.  ``pairs`` are sorted too.
+    ``words`` are sorted hashes of the most frequent words.  Word number 0
+    stands for all words outside the vocabulary, the word at place i has number
+    i + 1, and less frequent words of the vocabulary have higher numbers.
+    ``pairs`` are sorted too.  ``total`` counts all tokens, ``starts`` those
+    before the first of a text, and ``size`` the numbers given to words.
     """
     words: np.ndarray
     singles: np.ndarray
+    total: np.ndarray
+    starts: np.ndarray
+    size: int
     pairs: np.ndarray
     pair_counts: np.ndarray
 
-    def text_pairs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def text_pairs(self, data: np.ndarray, offsets: np.ndarray, rare: RareWords) -> tuple[np.ndarray, np.ndarray]:
         """Text number and pair key (number of the word before, own number) of every token."""
         text, token = tokens(data, offsets)
-        place = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
-        number = np.where(self.words[place] == token, place + 1, 0)
+        place, known = find(self.words, token)
+        number = np.where(known, place + 1, 0)
+        if len(rare.keys):
+            place, known = find(rare.keys, token)
+            number[known] = rare.key_numbers[place[known]]
         inside = text[1:] == text[:-1]
         return text[1:][inside], (number[:-1] << 32 | number[1:])[inside]
 
-    @cached_property
-    def scale(self) -> np.ndarray:
-        """What makes both models equally large, so that smoothing weighs the same in both."""
-        total = self.singles.sum(axis=1, keepdims=True)
-        return total[0] / np.maximum(total, 1)
+    def occurrences(self, number: np.ndarray, rare: RareWords | None = None) -> np.ndarray:
+        """Occurrences of words by number."""
+        if rare is None or not len(rare.numbers):
+            return self.singles[:, number]
+        place, known = find(rare.numbers, number)
+        return np.where(known, rare.singles[:, place], self.singles[:, np.where(known, 0, number)])
 
-    @cached_property
-    def shares(self) -> np.ndarray:
-        """Smoothed share of each word among all tokens."""
-        alone = self.singles * self.scale
-        alone[:, np.searchsorted(self.words, START) + 1] = 0
-        return (alone + 1) / (alone.sum(axis=1, keepdims=True) + alone.shape[1])
-
-    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def losses(self, counts: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Loss in nats of the second word of each pair after the first, under both models.
 
+        Takes the occurrences of the pair and of both words, and scales them so
+        that both models are equally large and smoothing weighs the same in both.
         The end of a text counts as a follower of its last word, but isn't scored.
         """
-        before, word = pairs >> 32, pairs & 0xFFFFFFFF
-        return -np.log((counts * self.scale + SMOOTHING * self.shares[:, word])
-                       / (self.singles[:, before] * self.scale + SMOOTHING))
+        scale = self.total[0] / np.maximum(self.total, 1)
+        share = (word * scale + 1) / ((self.total - self.starts) * scale + self.size)
+        return -np.log((counts * scale + SMOOTHING * share) / (before * scale + SMOOTHING))
 
 
 @dataclass
 class LossModels:
-    """Both models: what every task holds, and the table ``pair``, ``n_target``, ``n`` of all pairs."""
+    """Both models: what every task holds, and tables of the rest.
+
+    ``pairs`` has ``pair``, ``n_target`` and ``n`` of all pairs.  ``rare_words``
+    has ``key``, ``number``, ``n_target`` and ``n`` of the vocabulary's words that
+    tasks don't hold; it is None if they hold all.
+    """
     counts: WordCounts
     pairs: DataFrame
+    rare_words: DataFrame | None
 
 
-def count_keys(docs: DataFrame, target_ids: DataFrame,
-               keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Occurrences of every key that ``keys_of`` finds in the whole texts: ``key``, ``n_target`` and ``n``."""
-    flagged = (docs.select("doc_id", "text").join(F.broadcast(target_ids.withColumn("target", F.lit(True))), "doc_id", "left")
-               .select("text", F.coalesce("target", F.lit(False)).alias("target")))
+def with_rare_words(texts: DataFrame, words: np.ndarray, rare_words: DataFrame | None) -> DataFrame:
+    """Add ``rare``: those of the ``rare_words`` that occur in ``text``; null for none."""
+    if rare_words is None:
+        return texts.withColumn("rare", F.lit(None).cast(RareWords.TYPE))
+    texts = stored(texts.withColumn("text_row", F.monotonically_increasing_id()), "numbered-texts")
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
+    def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every word of a text that tasks don't hold, once."""
+        for rows in batches:
+            row = rows.column(0).to_numpy()
+            for first, data, offsets in text_slices(rows.column(1)):
+                text, token = tokens(data, offsets)
+                others = ~find(shared.value, token)[1]
+                keys, place = np.unique(token[others], return_inverse=True)
+                cells = np.unique(text[others] * len(keys) + place)
+                yield pa.RecordBatch.from_arrays([pa.array(row[first + cells // max(len(keys), 1)]),
+                                                  pa.array(keys[cells % max(len(keys), 1)])], names=["text_row", "key"])
+
+    found = (texts.select("text_row", "text").mapInArrow(not_held, "text_row long, key long").join(rare_words, "key")
+             .groupBy("text_row").agg(F.collect_list(F.struct("key", "number", "n_target", "n")).alias("rare")))
+    return texts.join(found, "text_row", "left").drop("text_row")
+
+
+def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray, RareWords], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Occurrences of every key that ``keys_of`` finds in the whole texts: ``key``, ``n_target`` and ``n``.
+
+    ``texts`` has ``text``, ``target`` and ``rare``.  Target texts come twice:
+    rows marked as ``target`` count for ``n_target``, the others for ``n``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            target = rows.column(1).to_numpy(zero_copy_only=False)
+            target, rare = rows.column(1).to_numpy(zero_copy_only=False), RareWords(rows.column(2))
             for first, data, offsets in text_slices(rows.column(0)):
-                text, key = keys_of(data, offsets)
+                text, key = keys_of(data, offsets, rare)
                 keys, place = np.unique(key, return_inverse=True)
                 wanted = np.bincount(place, target[first + text], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(wanted), pa.array(np.bincount(place, minlength=len(keys)))],
-                                                 names=["key", "n_target", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(wanted), pa.array(np.bincount(place, minlength=len(keys)) - wanted)],
+                    names=["key", "n_target", "n"])
 
-    return (flagged.mapInArrow(count, "key long, n_target long, n long")
+    return (texts.select("text", "target", "rare").mapInArrow(count, "key long, n_target long, n long")
             .groupBy("key").agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n")))
 
 
-def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
-    """Rows whose count reaches the least power of two that at most ``limit`` rows reach."""
-    level = F.length(F.bin(column))
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """Whether a row's ``n`` reaches the least power of two that at most ``limit`` rows reach."""
+    level = F.length(F.bin("n"))
     kept, least = 0, 64
-    for row in counts.where(F.col(column) > 0).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         kept += row["count"]
         if kept > limit:
             break
         least = row["level"]
-    return counts.where((F.col(column) > 0) & (level >= least))
+    return level >= least
 
 
-def fit_models(docs: DataFrame, target_ids: DataFrame, vocabulary: int = 1 << 20, frequent: int = 1 << 20,
-               max_targets: int = 50_000) -> LossModels:
+def numbered(words: DataFrame, rows: int, first: int, block_rows: int = 100_000) -> DataFrame:
+    """Add ``number``, different for every word, from ``first`` upwards with few gaps."""
+    blocks = -(-rows // block_rows)
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("key")).cast("long") - 1
+    return words.withColumn("block", block).withColumn("number", place * blocks + F.col("block") + first).drop("block")
+
+
+def fit_models(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 20, frequent: int = 1 << 20) -> LossModels:
     """Fit both models: counts cover every document; ``target_ids`` (``doc_id``) names the target texts.
 
-    About ``max_targets`` target ids at most are used, chosen by id, since
-    their list is sent to all tasks.  The vocabulary holds words found twice
-    or more in target texts, the most frequent ones if there are over
-    ``vocabulary``.  Without target texts all words count as one and all
-    scores are 0.
+    The vocabulary holds all words found twice or more in target texts.
+    Tasks hold up to ``frequent_words`` words and ``frequent`` pairs; these
+    bounds don't change any loss.  Without target texts all words count as one
+    and all scores are 0.
     """
-    ids = bounded_sample(target_ids.where("doc_id is not null").select("doc_id").distinct(), "doc_id", max_targets)
-    words = stored(count_keys(docs, ids, tokens), "word-counts")
-    known = most_frequent(words.where((F.col("n_target") > 1) & (F.col("key") != START)), "n_target", vocabulary)
-    known = known.union(words.where(F.col("key") == START)).toPandas().sort_values("key")
-    total = words.agg(F.sum("n_target"), F.sum("n")).first()
+    wanted = docs.select("doc_id", "text").join(target_ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    wanted = stored(wanted.select("text"), "target-texts")
+    texts = docs.select("text", F.lit(False).alias("target")).unionAll(wanted.select("text", F.lit(True)))
+
+    words = stored(count_keys(with_rare_words(texts, np.zeros(0, np.int64), None),
+                              lambda data, offsets, rare: tokens(data, offsets)), "word-counts")
+    vocabulary = words.where((F.col("n_target") > 1) & (F.col("key") != START))
+    held = most_frequent(vocabulary, frequent_words)
+    known = vocabulary.where(held).union(words.where(F.col("key") == START)).toPandas().sort_values("key")
     if not len(known):
         known.loc[0] = (START, 0, 0)
     singles = known[["n_target", "n"]].to_numpy(np.float64).T
-    others = np.array([[n or 0] for n in total]) - singles.sum(axis=1, keepdims=True)
-    counts = WordCounts(known["key"].to_numpy(np.int64), np.hstack([others, singles]), np.zeros(0, np.int64), np.zeros((2, 0)))
+    keys = known["key"].to_numpy(np.int64)
+
+    def totals(rows: DataFrame) -> tuple[int, np.ndarray]:
+        row = rows.agg(F.count("*"), F.sum("n_target"), F.sum("n")).first()
+        return row[0], np.array([[row[1] or 0], [row[2] or 0]], np.float64)
+
+    total, (n_rare, rare_total) = totals(words)[1], totals(vocabulary.where(~held))
+    rare_words = stored(numbered(vocabulary.where(~held), n_rare, len(keys) + 1), "rare-words") if n_rare else None
+    others = total - rare_total - singles.sum(axis=1, keepdims=True)
+    counts = WordCounts(keys, np.hstack([others, singles]), total, singles[:, keys == START], len(keys) + 1 + n_rare,
+                        np.zeros(0, np.int64), np.zeros((2, 0)))
 
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    pairs = stored(count_keys(docs, ids, lambda data, offsets: shared.value.text_pairs(data, offsets))
+    pairs = stored(count_keys(with_rare_words(texts, keys, rare_words),
+                              lambda data, offsets, rare: shared.value.text_pairs(data, offsets, rare))
                    .withColumnRenamed("key", "pair"), "pair-counts")
-    common = most_frequent(pairs, "n", frequent).toPandas().sort_values("pair")
-    counts = WordCounts(counts.words, counts.singles, common["pair"].to_numpy(np.int64),
-                        common[["n_target", "n"]].to_numpy(np.float64).T)
-    return LossModels(counts, pairs)
+    of_held = pairs.where((F.shiftright("pair", 32) <= len(keys)) & (F.col("pair").bitwiseAND(0xFFFFFFFF) <= len(keys)))
+    common = of_held.where(most_frequent(of_held, frequent)).toPandas().sort_values("pair")
+    counts = replace(counts, pairs=common["pair"].to_numpy(np.int64), pair_counts=common[["n_target", "n"]].to_numpy(np.float64).T)
+    return LossModels(counts, pairs, rare_words)
 
 
 def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
@@ -161,6 +238,8 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
     rows are scored alike.  Other input columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models.counts)
+    # Tasks that price the other pairs know the occurrences of frequent words only.
+    singles = [] if models.rare_words is None else ["before_target", "before_n", "word_target", "word_n"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Losses over frequent pairs, and the other pairs with the times they occur."""
@@ -168,15 +247,16 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
         for rows in batches:
             count, loss = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
             owners, others, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            rare_words = RareWords(rows.column(2))
             for first, data, offsets in text_slices(rows.column(1)):
-                text, pair = model.text_pairs(data, offsets)
+                text, pair = model.text_pairs(data, offsets, rare_words)
                 here = slice(first, first + len(offsets) - 1)
                 count[here] = np.bincount(text, minlength=len(offsets) - 1)
                 pairs, place = np.unique(pair, return_inverse=True)
-                at = np.searchsorted(model.pairs, pairs)
-                found = np.isin(pairs, model.pairs, assume_unique=True)
+                at, found = find(model.pairs, pairs)
                 each = np.zeros((2, len(pairs)))
-                each[:, found] = model.losses(pairs[found], model.pair_counts[:, at[found]])
+                each[:, found] = model.losses(model.pair_counts[:, at[found]], model.occurrences(pairs[found] >> 32),
+                                              model.occurrences(pairs[found] & 0xFFFFFFFF))
                 for k in range(2):
                     loss[k, here] = np.bincount(text, each[k, place], len(offsets) - 1)
                 rare = ~found[place]
@@ -185,7 +265,11 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
                 others.append(pairs[cells % max(len(pairs), 1)])
                 times.append(n)
             ends = np.append(0, np.bincount(np.concatenate(owners), minlength=len(rows)).cumsum()).astype(np.int32)
-            rest = pa.StructArray.from_arrays([pa.array(np.concatenate(others)), pa.array(np.concatenate(times))], ["pair", "times"])
+            pair = np.concatenate(others)
+            fields = [pair, np.concatenate(times)]
+            if singles:
+                fields += [*model.occurrences(pair >> 32, rare_words), *model.occurrences(pair & 0xFFFFFFFF, rare_words)]
+            rest = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["pair", "times", *singles])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(rows))), rows.column(0), pa.array(count), pa.array(loss[0]),
                  pa.array(loss[1]), pa.ListArray.from_arrays(ends, rest)],
@@ -194,17 +278,21 @@ def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            pair, times, n_target, n = (rows.column(i).to_numpy() for i in range(1, 5))
-            loss = (shared.value.losses(pair, np.stack([n_target, n])) * times).astype(np.float32)  # half the bytes to exchange
+            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:])
+            before, word = ((np.stack(of_words[:2]), np.stack(of_words[2:])) if singles else
+                            (shared.value.occurrences(pair >> 32), shared.value.occurrences(pair & 0xFFFFFFFF)))
+            loss = (shared.value.losses(np.stack([n_target, n]), before, word) * times).astype(np.float32)  # half the bytes to exchange
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1])],
                                              names=["row", "rest_target", "rest_background"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
+    rest_type = ", ".join(["pair: long", "times: long", *[f"{c}: double" for c in singles]])
+    scored = stored(with_rare_words(docs.select("doc_id", "text"), models.counts.words, models.rare_words)
+                    .select("doc_id", "text", "rare").mapInArrow(
         score, f"row long, doc_id {id_type}, n_tokens long, target double, background double, "
-               "rest array<struct<pair: long, times: long>>"), "partial-losses")
-    rest = (scored.select("row", F.explode("rest").alias("r")).select("row", "r.pair", "r.times").join(models.pairs, "pair", "left")
-            .select("row", "pair", "times", F.coalesce("n_target", F.lit(0)), F.coalesce("n", F.lit(0)))
+               f"rest array<struct<{rest_type}>>"), "partial-losses")
+    rest = (scored.select("row", F.explode("rest").alias("r")).select("row", "r.*").join(models.pairs, "pair", "left")
+            .select("row", "pair", "times", F.coalesce("n_target", F.lit(0)), F.coalesce("n", F.lit(0)), *singles)
             .mapInArrow(price, "row long, rest_target float, rest_background float")
             .groupBy("row").agg(F.sum("rest_target").alias("rest_target"), F.sum("rest_background").alias("rest_background")))
 

@@ -138,14 +138,20 @@ def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents)
         return sum(-math.log((scale * pairs[v, w] + 50 * (scale * singles[w] + 1) / (total + size)) / (scale * singles[v] + 50))
                    for v, w in zip(text, text[1:])) / max(len(text) - 1, 1)
 
-    for frequent in (0, 3, 1000):
-        models = domain_scoring.fit_models(docs, docs.where("doc_id in (0, 2, 4)").select("doc_id"), frequent=frequent)
+    for frequent_words, frequent in ((1000, 0), (1000, 3), (1000, 1000), (0, 1000), (2, 3)):
+        models = domain_scoring.fit_models(docs, docs.where("doc_id in (0, 2, 4)").select("doc_id"), frequent_words, frequent)
         for r in domain_scoring.score_documents(docs, models).collect():
             text = words[r["doc_id"]]
             assert r["target_loss"] == pytest.approx(plain_loss(text, target))
             assert r["background_loss"] == pytest.approx(plain_loss(text, range(len(texts))))
 
 
+def test_every_target_text_counts(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    models = domain_scoring.fit_models(docs, docs.select("doc_id"))
+    assert models.counts.total.tolist() == [[180_000], [180_000]]
+
+
 def test_blocks_reach_aliases_and_allow_goes_first(spark):
     def link(url):
         return f'<head><link rel="canonical" href="{url}"></head>'
