@@ -2,8 +2,8 @@
 
 Vectors are dealt to lists around centroids of about equally large clusters.
 A vector near the boundary of several clusters is put into each of their
-lists.  A query finds centroids by walking a neighbour graph held in memory,
-and reads the lists whose centroids are almost as near as the nearest one.
+lists.  Their number is bounded, so the nearest ones are found by comparing with
+all centroids.  A query reads the lists of the nearest centroids.
 Within a list, inner products are exact.
 """
 
@@ -25,9 +25,10 @@ class SearchSettings:
     """``list_size`` vectors per list are aimed at, until there are ``max_lists`` lists.
 
     ``sample`` bounds the vectors that centroids are fitted on.  A vector
-    joins up to ``copies`` lists, and a query reads ``min_read`` to ``max_read``
-    lists; all but the first must be within the given ratio of the nearest
-    one's squared distance.
+    joins up to ``copies`` lists; all but the first must be within
+    ``copy_ratio`` of the nearest one's squared distance.  A query reads the
+    number of lists to the power of ``read_power``, at least ``min_read``: the
+    more lists there are, the more of them share its neighbours.
     ``block`` bounds the vectors of a list that one task holds at a time.
     """
     list_size: int = 400
@@ -36,9 +37,7 @@ class SearchSettings:
     copies: int = 3
     copy_ratio: float = 1.3
     min_read: int = 16
-    max_read: int = 64
-    read_ratio: float = 1.35
-    links: int = 16
+    read_power: float = 0.75
     block: int = 20_000
 
 
@@ -60,49 +59,20 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     return np.array([rows.mean(axis=0) for rows in clusters])
 
 
-class CentroidGraph:
-    """Centroids, each linked to its nearest others, searched best-first for many points at once."""
-
-    def __init__(self, centroids: np.ndarray, links: int):
-        self.centroids = centroids
-        self.links = np.empty((len(centroids), min(links, len(centroids))), np.int32)
-        square = (centroids ** 2).sum(axis=1)
-        for first in range(0, len(centroids), 1024):
-            away = square - 2 * centroids[first:first + 1024] @ centroids.T
-            self.links[first:first + 1024] = np.argsort(away, axis=1, kind="stable")[:, :self.links.shape[1]]
-
-    def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found per point, nearest first, and their squared distances."""
-        parts = [self._walk(points[i:i + 4096], min(width, len(self.centroids))) for i in range(0, len(points), 4096)]
-        return tuple(np.concatenate(p) for p in zip(*parts))
-
-    def _walk(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(points))
-
-        def away(ids: np.ndarray) -> np.ndarray:
-            return ((self.centroids[ids] - points[:, None]) ** 2).sum(axis=2)
-
-        entries = np.linspace(0, len(self.centroids) - 1, width).astype(int)
-        ids = np.broadcast_to(entries, (len(points), width))
-        distance, seen = away(ids), np.zeros((len(points), width), bool)
-        for _ in range(4 * width):
-            order = np.lexsort((~seen, ids, distance))
-            ids, distance, seen = (np.take_along_axis(x, order, 1) for x in (ids, distance, seen))
-            again = np.zeros_like(seen)
-            again[:, 1:] = ids[:, 1:] == ids[:, :-1]
-            order = np.argsort(again, axis=1, kind="stable")[:, :width]
-            ids, distance, seen, again = (np.take_along_axis(x, order, 1) for x in (ids, distance, seen, again))
-            distance = np.where(again, np.inf, distance)
-            seen = seen | again
-            if seen.all():
-                break
-            step = seen.argmin(axis=1)
-            seen[rows, step] = True
-            more = self.links[ids[rows, step]]
-            ids = np.concatenate([ids, more], axis=1)
-            distance = np.concatenate([distance, away(more)], axis=1)
-            seen = np.concatenate([seen, np.zeros(more.shape, bool)], axis=1)
-        return ids[:, :width], distance[:, :width]
+def nearest_centroids(points: np.ndarray, centroids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` nearest centroids of every point, nearest first, and their squared distances."""
+    width, square = min(width, len(centroids)), (centroids ** 2).sum(axis=1)
+    ids, distances = [], []
+    for first in range(0, len(points), 1024):
+        part = points[first:first + 1024]
+        # A matrix product's last digits depend on its shape: compare without them.
+        away = np.round(np.maximum((part ** 2).sum(axis=1)[:, None] + square - 2 * part @ centroids.T, 0), 9)
+        near = np.sort(np.argpartition(away, width - 1, axis=1)[:, :width], axis=1)
+        distance = np.take_along_axis(away, near, 1)
+        order = np.argsort(distance, axis=1, kind="stable")
+        ids.append(np.take_along_axis(near, order, 1))
+        distances.append(np.take_along_axis(distance, order, 1))
+    return np.concatenate(ids), np.concatenate(distances)
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -145,15 +115,16 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
 
     sample = bounded_sample(index, "id", settings.sample).orderBy("id").select("vector").toArrow()
     lists = max(1, min(settings.max_lists, size["rows"] // settings.list_size, sample.num_rows))
-    graph = CentroidGraph(balanced_centroids(lifted(matrix(sample.column(0))), lists), settings.links)
-    shared = table.sparkSession.sparkContext.broadcast(graph)
+    shared = table.sparkSession.sparkContext.broadcast(balanced_centroids(lifted(matrix(sample.column(0))), lists))
+
+    read = max(settings.min_read, round(lists ** settings.read_power))
 
     def near_lists(least: int, width: int, ratio: float, lift):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 if not len(rows):
                     continue
-                ids, away = shared.value.nearest(lift(matrix(rows.column(1))), width)
+                ids, away = nearest_centroids(lift(matrix(rows.column(1))), shared.value, width)
                 near = away <= ratio * away[:, :1]
                 near[:, :least] = True
                 chosen = pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()).astype(np.int32),
@@ -166,8 +137,7 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
     postings = stored(index.mapInArrow(near_lists(1, settings.copies, settings.copy_ratio, lifted), schema)
                       .select(F.explode("lists").alias("list"), "id", "vector"), "postings")
     reads = (distinct.select(F.col("asked").alias("id"), "vector")
-             .mapInArrow(near_lists(settings.min_read, settings.max_read, settings.read_ratio,
-                                    lambda rows: np.column_stack([rows, np.zeros(len(rows))])), schema)
+             .mapInArrow(near_lists(read, read, 1.0, lambda rows: np.column_stack([rows, np.zeros(len(rows))])), schema)
              .select(F.explode("lists").alias("list"), "id", "vector"))
     reads = stored(reads, "reads")
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from effortlens.llm import components, mixing, near_duplicates, packing, sharding, vector_search
 from effortlens.llm.jobs import rank_file
@@ -154,3 +155,16 @@ def test_nearest_vectors_reach_brute_force(spark):
     few = table.where("vec_id < 5 or vec_id >= 5000")
     assert vector_search.search(few, few, "vec_id", "v", 20).count() == 5 * 4
     assert vector_search.search(table.limit(0), table.limit(0), "vec_id", "v", 20).count() == 0
+
+
+def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
+    points = np.random.default_rng(6).normal(size=(12_000, 32))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
+    settings = vector_search.SearchSettings(list_size=20)
+    found = 0
+    for r in vector_search.search(table, table.where("vec_id % 60 = 0"), "vec_id", "v", 20, settings).groupBy("query_id").agg(
+            F.collect_set("id").alias("ids")).collect():
+        score = points @ points[r["query_id"]]
+        score[r["query_id"]] = -np.inf
+        found += len(set(r["ids"]) & set(np.argsort(-score)[:20].tolist()))
+    assert found / 20 / 200 >= 0.9
