@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from effortlens.llm import domain_scoring, language, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter, vector_search
 from effortlens.llm.frames import held_out, word_count
-from effortlens.session import apply_settings, ship_package
+from effortlens.session import apply_settings, ship_package, work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,12 +60,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document after a uniform shuffle into 16 shards of equal row counts."""
+    """Shuffle whole documents uniformly into 16 shards of equal row counts, and describe every document written."""
+    written = sharding.write_shards(table(spark, data_dir, "documents"), work_dir(spark, "shards"), shards=16)
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.assign_shards(docs, 16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+    return written.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 

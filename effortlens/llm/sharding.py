@@ -104,7 +104,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_rows: int = 20_000, s
             .select("data.*", "shard", (F.col("before") + F.col("inside") - 1).alias("slot")))
 
 
-def write_shards(docs: DataFrame, path: str, **settings) -> None:
-    """Write whole documents as one folder per shard, each file in slot order."""
-    (assign_shards(docs, **settings).repartition("shard", F.floor(F.col("slot") / 100_000))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, path: str, **settings) -> DataFrame:
+    """Write whole documents as one folder per shard, each file in slot order, and read them back."""
+    placed = assign_shards(docs, **settings)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)

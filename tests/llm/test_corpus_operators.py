@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from effortlens.llm import components, mixing, near_duplicates, packing, sharding, vector_search
+from effortlens.llm import components, jobs, mixing, near_duplicates, packing, sharding, vector_search
 from effortlens.llm.jobs import rank_file
 
 
@@ -80,6 +80,15 @@ def test_shards_are_exact_and_uniform(spark, odd_documents):
     assert sharding.assign_shards(odd_documents.limit(0), 4).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, odd_documents, tmp_path):
+    odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.document_shards(spark, str(tmp_path))
+    folder = got.inputFiles()[0].rsplit("/shard=", 1)[0]
+    written = spark.read.parquet(folder)
+    assert sorted(map(str, written.select(odd_documents.columns).collect())) == sorted(map(str, odd_documents.collect()))
+    assert sorted(r["size"] for r in got.collect()) == sorted(len((r["text"] or "").encode()) + 1 for r in odd_documents.collect())
+
+
 def test_drawn_counts_follow_the_hypergeometric_law():
     from math import comb
     rng = random.Random(3)
