@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from effortlens.llm import domain_scoring, language, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter, vector_search
-from effortlens.llm.frames import held_out, word_count
+from effortlens.llm.frames import held_out, stored, word_count
 from effortlens.session import apply_settings, ship_package, work_dir
 
 
@@ -53,10 +53,15 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of all sources takes."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
-    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target",
-                                           (F.size("turns") * F.col("size")).alias("taken"))
+    """Mix whole documents of all sources, and count how many words of every document the mix has."""
+    docs = table(spark, data_dir, "documents")
+    turns = stored(mixing.document_turns(docs), "turns")
+    mixed = stored(mixing.in_turn(docs, turns), "source-mix")
+    # Equal rows share their turns: each turn counts once for each of them.
+    taken = (mixed.select("row_key", "turn", word_count("document.text").alias("words")).distinct()
+             .groupBy("row_key").agg(F.sum("words").alias("taken")))
+    return turns.join(taken, "row_key", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ budget is spent gives every source its share at any point of the mix.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from effortlens.llm.frames import stored, word_count
 
@@ -50,7 +50,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
                 max_passes: int = 2, block_rows: int = 20_000, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``.  The result has these,
+    ``docs`` has ``doc_id``, ``source``, ``size`` and ``row_key``, a hash that tells
+    apart documents without id or with the same one.  The result has these,
     ``source_size``, ``target`` and ``turns``, the finish time of each time it is
     taken (none to ``max_passes``): a source is queued again behind itself.
 
@@ -58,11 +59,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
     totals are taken in blocks of about ``block_rows`` documents whose number
     follows the data, so a source with most of the rows is spread over many
     tasks.  A null source is a source of its own.  A null or zero size takes
-    no budget; such a document comes when its turn comes.  Rows equal in id
-    and size share their place and are all taken or all left.
+    no budget; such a document comes when its turn comes.  Rows equal in id,
+    size and key share their place and are all taken or all left.
     """
-    queue = (docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
-             .withColumn("place", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(QUEUE_SLOTS))))
+    if "row_key" not in docs.columns:
+        docs = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "size"))
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "row_key")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    queue = (docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "row_key")
+             .withColumn("place", F.pmod(own, F.lit(QUEUE_SLOTS))))
     queue = stored(queue, "mix-queue")
     blocks = max(1, -(-queue.count() // block_rows))
     queue = queue.withColumn("block", F.floor(F.col("place") / F.lit(QUEUE_SLOTS / blocks)).cast("int"))
@@ -75,10 +79,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
               .join(targets.alias("t"), F.expr("b.source <=> t.source"))
               .select("b.source", "b.block", "b.before", "t.source_size", "t.target"))
 
-    in_block = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size")
+    in_block = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size", "row_key")
     queued = (queue.withColumn("inside", F.sum("size").over(in_block)).alias("q")
               .join(starts.alias("s"), F.expr("q.source <=> s.source and q.block = s.block"))
-              .select("q.doc_id", "q.source", "q.size", "s.source_size", "s.target",
+              .select("q.doc_id", "q.source", "q.size", "q.row_key", "s.source_size", "s.target",
                       (F.col("inside") + F.col("before")).alias("words_through")))
     queued = stored(queued, "mix-queued")
 
@@ -88,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), b
         .otherwise(F.lit(float(n))) for n in range(max_passes)]))
     budget = float(budget_share) * (queued.agg(F.sum("size")).first()[0] or 0)
     last = last_finish(turns.select("size", F.explode("finishes").alias("finish")), budget, blocks * max_passes)
-    return turns.select("doc_id", "source", "size", "source_size", "target",
+    return turns.select("doc_id", "source", "size", "row_key", "source_size", "target",
                         F.filter("finishes", lambda finish: finish <= last).alias("turns"))
 
 
@@ -111,13 +115,23 @@ def last_finish(turns: DataFrame, budget: float, ranges: int) -> float:
     return last if last is not None else float(np.nextafter(crossing["range"] / ranges, -1))
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: documents with their own columns, as often as they are taken, in order of finish time.
+def row_key() -> Column:
+    """What tells documents apart, with or without an id."""
+    return F.xxhash64("doc_id", "source", "text").alias("row_key")
 
-    Sizes are word counts.  A document without id can't be queued and is left out.
-    """
-    turns = mix_sources(docs.select("doc_id", "source", word_count().alias("size")), **settings)
-    turns = turns.groupBy("doc_id").agg(F.max("turns").alias("mix_turns"))
-    whole = docs.select(F.col("doc_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    taken = whole.join(turns, "doc_id").select("document", F.explode("mix_turns").alias("turn"))
-    return taken.orderBy("turn").select("document.*")
+
+def document_turns(docs: DataFrame, **settings) -> DataFrame:
+    """Turns of whole documents, whose sizes are word counts."""
+    return mix_sources(docs.select("doc_id", "source", word_count().alias("size"), row_key()), **settings)
+
+
+def in_turn(docs: DataFrame, turns: DataFrame) -> DataFrame:
+    """``row_key`` and whole ``document``, as often as ``turns`` takes it, in order of its ``turn``."""
+    turns = turns.groupBy("row_key").agg(F.max("turns").alias("mix_turns"))
+    whole = docs.select(row_key(), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return whole.join(turns, "row_key").select("row_key", "document", F.explode("mix_turns").alias("turn")).orderBy("turn")
+
+
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself: documents with their own columns, as often as they are taken, in order of finish time."""
+    return in_turn(docs, document_turns(docs, **settings)).select("document.*")

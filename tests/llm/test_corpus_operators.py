@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from effortlens.llm import components, jobs, mixing, near_duplicates, packing, sharding, vector_search
+from effortlens.llm import components, frames, jobs, mixing, near_duplicates, packing, sharding, vector_search
 from effortlens.llm.jobs import rank_file
 
 
@@ -60,10 +60,24 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
-def test_mix_handles_odd_rows(odd_documents):
+def test_mix_handles_odd_rows(documents, odd_documents):
     mixed = mixing.mixed_documents(odd_documents)
     assert mixed.columns == odd_documents.columns and mixed.count() > 0
     assert mixing.mixed_documents(odd_documents.limit(0)).count() == 0
+    nameless = documents([(None, f"text {i}", "en", "a") for i in range(9)])
+    assert {r["text"] for r in mixing.mixed_documents(nameless).collect()} == {f"text {i}" for i in range(9)}
+
+
+def test_words_taken_are_those_of_a_written_mix(spark, documents, tmp_path, monkeypatch):
+    docs = documents([(i, "word " * (i % 7), "en", "abc"[i % 3]) for i in range(300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    written = {}
+    monkeypatch.setattr(jobs, "stored", lambda df, name: written.setdefault(name, frames.stored(df, name)))
+    taken = {r["doc_id"]: r["taken"] for r in jobs.source_mix(spark, str(tmp_path)).collect()}
+    mix = Counter()
+    for r in written["source-mix"].select("document.*").collect():
+        mix[r["doc_id"]] += len(r["text"].split())
+    assert len(taken) == 300 and 0 in taken.values() and all(taken[i] == mix[i] for i in taken)
 
 
 def test_shards_are_exact_and_uniform(spark, odd_documents):
