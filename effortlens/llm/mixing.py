@@ -109,7 +109,8 @@ def last_finish(turns: DataFrame, budget: float, ranges: int) -> float:
     if crossing is None:
         return float("inf")
     spent = crossing["through"] - crossing["size"]
-    inside = (turns.where(F.col("range") == crossing["range"])
+    # Added up first: documents without words may share one finish time in any number.
+    inside = (turns.where(F.col("range") == crossing["range"]).groupBy("finish").agg(F.sum("size").alias("size"))
               .withColumn("through", spent + F.sum("size").over(Window.orderBy("finish"))))
     last = inside.where(F.col("through") <= budget).agg(F.max("finish")).first()[0]
     return last if last is not None else float(np.nextafter(crossing["range"] / ranges, -1))

@@ -68,6 +68,21 @@ def test_mix_handles_odd_rows(documents, odd_documents):
     assert {r["text"] for r in mixing.mixed_documents(nameless).collect()} == {f"text {i}" for i in range(9)}
 
 
+def test_budget_search_sorts_each_finish_time_once(spark, monkeypatch):
+    turns = spark.range(5000).selectExpr("if(id < 4990, 0, 10) as size", "if(id < 4990, 1.0D, 1.0D + (id - 4989) / 100) as finish")
+    sorted_rows = []
+    agg = type(turns).agg
+
+    def counted(df, *columns):
+        if "through" in df.columns:
+            sorted_rows.append(df.count())
+        return agg(df, *columns)
+
+    monkeypatch.setattr(type(turns), "agg", counted)
+    assert mixing.last_finish(turns, 55.0, 2) == pytest.approx(1.05)
+    assert sorted_rows == [6]
+
+
 def test_words_taken_are_those_of_a_written_mix(spark, documents, tmp_path, monkeypatch):
     docs = documents([(i, "word " * (i % 7), "en", "abc"[i % 3]) for i in range(300)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
