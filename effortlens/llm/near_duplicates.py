@@ -273,6 +273,14 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
 
 def one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The document with the least id of every class, with its own columns; rows without an id are left out."""
-    kept = near_duplicates(docs, settings).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of every class, with its own columns: that with the least id, or any if none has an id.
+
+    Documents are told apart by id and text, so different texts may share an
+    id or lack one.  Of rows equal in both, one is kept.
+    """
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", no_id).alias("id"),
+                   F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(key.alias("doc_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    kept = near_duplicates(keyed.select("doc_id", "document.text"), settings).where("doc_id = class_id").select("doc_id")
+    return keyed.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("document.*")

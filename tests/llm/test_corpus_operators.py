@@ -165,6 +165,13 @@ def test_duplicate_classes_equal_brute_force(documents, odd_documents):
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_one_per_class_keeps_texts_without_own_id(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[0]), (None, texts[1])]
+    kept = near_duplicates.one_per_class(documents([(i, t, "en", "s") for i, t in rows])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[0])]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(1000, i) for i in range(1001, 1060)] + [(7, 7), (None, 3), (2, 1)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
