@@ -15,7 +15,9 @@ from effortlens.llm.components import connected_components
 from effortlens.llm.frames import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+# Query parameters that follow visitors and don't change the page.
+TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -36,9 +38,11 @@ def path_of(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """What a URL names, apart from scheme, query, fragment and a closing slash; null without a host."""
+    """What a URL names, apart from scheme, tracking parameters, fragment and a closing slash; null without a host."""
     host = host_of(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"/+$", "")))
+    parameters = F.filter(F.split(F.regexp_extract(url, PARTS, 3), "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    query = F.when(F.size(parameters) > 0, F.concat(F.lit("?"), F.array_join(parameters, "&"))).otherwise("")
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), query))
 
 
 def longest_rule(rules: list[Rule]) -> tuple[Column, Column]:
@@ -61,15 +65,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; canonical links and
     refresh redirects are read from the whole ``html``.  The longest fitting
-    rule decides.  A page without one is blocked if a page in its component
-    is blocked by a rule and none is allowed by a rule.  Links relative to the
+    rule decides.  A page without one is blocked if an address in its component
+    is blocked by a rule and none is allowed by a rule, whether or not the
+    address is among the pages.  Links relative to the
     host are completed; other relative links are ignored.  A null URL, or one
     without ``://``, has an empty host and path, no aliases and is allowed.
     Repeated rows are judged alike; other input columns are ignored.
     """
     url = F.col("url")
     pattern, ruled = longest_rule(rules)
-    targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+    targets = F.array(*[F.replace(F.regexp_extract("html", link, 1), F.lit("&amp;"), F.lit("&")) for link in (CANONICAL, REFRESH)])
     origin = F.concat(F.lit("https://"), F.col("host"))
     seen = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"),
                         targets.alias("targets"))
@@ -81,7 +86,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     links = seen.select(F.col("address").alias("a"), F.explode("targets").alias("b"))
     aliases = stored(connected_components(links), "aliases").withColumnRenamed("node", "address")
 
-    decisions = (seen.where("ruled is not null").groupBy("address").agg(F.min("ruled").alias("ruled"))
+    linked = F.concat(F.lit("https://"), F.col("address"))
+    linked = (aliases.select("address", host_of(linked).alias("host"), path_of(linked).alias("path"))
+              .withColumn("path", F.when(F.col("path") == "", "/").otherwise(F.col("path"))).select("address", ruled.alias("ruled")))
+    decisions = (seen.select("address", "ruled").unionAll(linked).where("ruled is not null").groupBy("address").agg(F.min("ruled").alias("ruled"))
                  .join(aliases, "address", "left").withColumn("component", F.coalesce("component", "address"))
                  .groupBy("component").agg(F.min("ruled").alias("inherited")))  # "allow" sorts before "block"
     inherited = (decisions.join(aliases, "component", "left")

@@ -146,6 +146,15 @@ def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents)
             assert r["background_loss"] == pytest.approx(plain_loss(text, range(len(texts))))
 
 
+def test_pages_told_apart_by_query_are_no_aliases(spark):
+    pages = spark.createDataFrame([
+        (1, "https://shop.example/item?id=1", '<link rel="canonical" href="https://bad.example/x">'),
+        (2, "https://shop.example/item?id=2", ""), (3, "https://shop.example/item?utm_source=a&id=1#top", ""),
+    ], "page_id long, url string, html string")
+    got = url_filter.judge_urls(pages, [url_filter.Rule("block", "bad.example/")]).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_every_target_text_counts(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
     models = domain_scoring.fit_models(docs, docs.select("doc_id"))
