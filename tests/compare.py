@@ -2,8 +2,11 @@
 
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = ["effort_responses", "ad_spend_export", "site_cancellations", "survey_waves"]
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
@@ -54,3 +57,11 @@ def assert_same(spark_df, duck_df: pd.DataFrame, tol=1e-6):
     for i, (a, b) in enumerate(zip(g, w)):
         for c, x, y in zip(columns, a, b):
             assert close(x, y, tol), f"row {i} column {c}: {x!r} != {y!r}\n{a}\n{b}"
+
+
+def duck(data_dir: str):
+    """A DuckDB connection with the survey tables of a folder as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con

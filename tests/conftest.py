@@ -1,14 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from effortlens.session import build_session
 
-TABLES = ["effort_responses", "ad_spend_export", "site_cancellations", "survey_waves"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -34,10 +30,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

@@ -9,8 +9,7 @@ from effortlens.operators import inference_sql as isql
 from effortlens.operators import profile_sql as ps
 from effortlens.operators import stability_sql as ss
 from effortlens.plans import jobs
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 
 CASES = [
     ("read_responses", jobs.run_read_responses, fs.READ_RESPONSES_SQL),

@@ -8,7 +8,6 @@ import pytest
 
 from effortlens.operators.churn import churn_survival
 from effortlens.plans import jobs
-from conftest import duck
 from effortlens.operators.ad_spend_sql import JOIN_AD_SPEND_SQL
 
 
