@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from effortlens.session import work_dir
@@ -9,17 +12,35 @@ from effortlens.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back.
 
     Later steps read columns of the written files instead of recomputing the
     plan, and a lost executor costs a re-read.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path = path or work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``stored`` whose tables are removed at the end of the block.
+
+    Whatever reads them must have been written by then.
+    """
+    paths = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        paths.append(work_dir(spark, name))
+        return stored(df, name, paths[-1])
+
+    yield keep
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_columns(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from effortlens.llm import domain_scoring, language, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter, vector_search
+from effortlens.llm import domain_scoring, importance, language, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter, vector_search
 from effortlens.llm.frames import held_out, stored, word_count
 from effortlens.session import apply_settings, ship_package, work_dir
 
@@ -98,3 +98,10 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of similar texts of every document."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of all documents so that they resemble the benchmark texts."""
+    docs = table(spark, data_dir, "documents")
+    weighed = importance.weigh_documents(docs, importance.fit_gains(docs, table(spark, data_dir, "benchmark")), keep=["doc_id"])
+    return importance.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
