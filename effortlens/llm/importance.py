@@ -27,6 +27,49 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# The five primes of xxHash64, and CRC-32 of every single byte.
+P1, P2, P3, P4, P5 = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
+                               0x27D4EB2F165667C5], np.uint64)
+CRC = np.array([zlib.crc32(bytes([b ^ 0xFF])) ^ 0xFF000000 for b in range(256)], np.uint32)
+
+
+def turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def hash_words(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """xxHash64 of byte strings of less than 32 bytes; ``eights`` has the eight bytes from every place on."""
+    value, at, left = P5 + lengths.astype(np.uint64), starts.copy(), lengths.copy()
+    for _ in range(3):
+        i = np.flatnonzero(left >= 8)
+        value[i] = turn(value[i] ^ turn(eights[at[i]] * P2, 31) * P1, 27) * P1 + P4
+        at[i] += 8
+        left[i] -= 8
+    i = np.flatnonzero(left >= 4)
+    value[i] = turn(value[i] ^ (eights[at[i]] & LOW_BYTES[4]) * P1, 23) * P2 + P3
+    at[i] += 4
+    left[i] -= 4
+    for _ in range(3):
+        i = np.flatnonzero(left > 0)
+        value[i] = turn(value[i] ^ (eights[at[i]] & LOW_BYTES[1]) * P5, 11) * P1
+        at[i] += 1
+        left[i] -= 1
+    value = (value ^ value >> np.uint64(33)) * P2
+    value = (value ^ value >> np.uint64(29)) * P3
+    return value ^ value >> np.uint64(32)
+
+
+def checksums(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of byte strings, one byte of all of them at a time."""
+    order = np.argsort(-lengths, kind="stable")
+    at, value = starts[order], np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    longer = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    for k, n in enumerate(longer.tolist()):
+        value[:n] = CRC[(value[:n] ^ data[at[:n] + k]) & 0xFF] ^ value[:n] >> 8
+    out = np.empty(len(starts), np.uint32)
+    out[order] = value ^ 0xFFFFFFFF
+    return out
+
 
 def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased words with one space after each, where each starts and ends there, and its text's number."""
@@ -62,8 +105,11 @@ class NgramTable:
         self.raw = words.tobytes()
         self.eights = np.ndarray(len(words) + 1, "<u8", self.raw + bytes(8), strides=(1,))
         self.starts, self.lengths = starts, ends - starts
-        slices = map(slice, starts.tolist(), ends.tolist())
-        self.keys = np.fromiter(map(xxhash.xxh64_intdigest, map(self.raw.__getitem__, slices)), np.uint64, len(starts))
+        self.keys = np.zeros(len(starts), np.uint64)
+        short = self.lengths < 32
+        self.keys[short] = hash_words(self.eights, starts[short], self.lengths[short])
+        for i in np.flatnonzero(~short):
+            self.keys[i] = xxhash.xxh64_intdigest(self.raw[starts[i]:ends[i]])
         size = 1 << (2 * len(starts) + 1).bit_length()
         self.owner = np.full(size, -1, np.int32)
         self.slots = self.find_slots(size - 1)
@@ -71,8 +117,12 @@ class NgramTable:
         self.count = np.bincount(self.slots, minlength=size)
         self.bucket = np.zeros(size, np.int32)
         owners = self.owner[used]
-        self.bucket[used] = [zlib.crc32(self.raw[a:b]) % buckets
-                             for a, b in zip(starts[owners].tolist(), ends[owners].tolist())]
+        sums = np.zeros(len(used), np.uint32)
+        short = short[owners]
+        sums[short] = checksums(words, starts[owners[short]], self.lengths[owners[short]])
+        for i in np.flatnonzero(~short):
+            sums[i] = zlib.crc32(self.raw[starts[owners[i]]:ends[owners[i]]])
+        self.bucket[used] = sums % buckets
 
     def find_slots(self, last: int) -> np.ndarray:
         """Slot of every occurrence: the first from its hash on that is free or holds the same n-gram."""

@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix whole documents of all sources, and count how many words of every document the mix has."""
     docs = table(spark, data_dir, "documents")
     turns = stored(mixing.document_turns(docs), "turns")
-    mixed = stored(mixing.in_turn(docs, turns), "source-mix")
+    mixed = mixing.write_mix(docs, turns, work_dir(spark, "source-mix"))
     # Equal rows share their turns: each turn counts once for each of them.
     taken = (mixed.select("row_key", "turn", word_count("document.text").alias("words")).distinct()
              .groupBy("row_key").agg(F.sum("words").alias("taken")))

@@ -5,19 +5,23 @@ communication matrix says beforehand how many rows each block of the input
 sends to each shard.  Its counts are drawn from the law they would have under
 a uniform permutation of all rows (multivariate hypergeometric), so permuting
 inside blocks, exchanging by the matrix and permuting inside shards is a
-uniform permutation, and shard sizes are exact.
+uniform permutation, and shard sizes are exact.  Blocks are the partitions in which
+Spark reads the table, so whole rows are exchanged only once.
 """
 
 from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from effortlens.llm.frames import stored, without
+from effortlens.llm.frames import without
 
-SLOTS = 1 << 40
+# Spark numbers the rows of partition p from p << 33.
+ROW_BITS = 33
 
 
 def hypergeometric(marked: int, others: int, draws: int, rng: random.Random) -> int:
@@ -63,49 +67,63 @@ def communication_matrix(blocks: list[int], shards: int, rng: random.Random) ->
     return matrix
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, block_rows: int = 20_000, seed: int = 0) -> DataFrame:
-    """Add ``shard`` (0 to ``shards - 1``) and ``slot``, the row's place in its shard, gapless from 0.
+@contextmanager
+def same_partitions(spark: SparkSession) -> Iterator[None]:
+    """Files are cut by the number of cores at hand; hold it, so that lost executors don't change the cuts."""
+    name = "spark.sql.leafNodeDefaultParallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
 
-    Shard sizes differ by one row at most.  Blocks hold about ``block_rows``
-    rows and their number follows the data.  The driver holds one row of
-    counts per block.  Permutations are hashes of ``doc_id``, so reruns agree;
-    rows equal in ``doc_id`` are ordered by their other columns.  Null ids are
-    allowed.  Input columns named ``shard`` or ``slot`` are replaced.
+
+def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) -> DataFrame:
+    """Write whole rows in uniformly random order, one folder per shard, and read them back.
+
+    Adds ``shard`` (0 to ``shards - 1``) and ``slot``, the row's place in its
+    shard, gapless from 0; input columns with these names, ``part`` or ``row`` are replaced.
+    Shard sizes differ by one row at most, also with null, repeated or equal
+    rows, since permutations are hashes of where a row was read.  An empty table gives empty shards.
+
+    The table is read twice, first for the row count of each partition.  Both
+    times must give the same partitions: that holds for files, and other frames
+    are best written first.  If rows moved in between, this raises an error.
+    The driver holds ``shards`` counts per partition.
     """
-    docs = without(docs, "shard", "slot")
-    data = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("data")
-    ties = F.xxhash64(*[F.col(f"data.`{c}`") for c in docs.columns])
-
-    def place(step: str):
-        return F.pmod(F.xxhash64(F.lit(f"{step} {seed}"), F.col("data.doc_id")), F.lit(SLOTS))
-
-    rows = stored(docs.select(data), "shard-rows")
-    blocks = max(1, -(-rows.count() // block_rows))
-    rows = rows.withColumn("place", place("send")).withColumn(
-        "block", F.floor(F.col("place") / F.lit(SLOTS / blocks)).cast("int"))
-
-    counts = {r["block"]: r["count"] for r in rows.groupBy("block").count().collect()}
-    matrix = communication_matrix([counts.get(b, 0) for b in range(blocks)], shards, random.Random(seed))
-    upto = [(b, [sum(sent[:s + 1]) for s in range(shards)]) for b, sent in enumerate(matrix)]
-    plan = docs.sparkSession.createDataFrame(upto, "block int, upto array<long>")
-
-    rank = F.row_number().over(Window.partitionBy("block").orderBy("place", ties))
-    sent = (rows.withColumn("rank", rank).join(plan, "block")
-            .select("data", F.size(F.filter("upto", lambda n: n < F.col("rank"))).alias("shard"),
-                    place("receive").alias("place"))
-            .withColumn("part", F.floor(F.col("place") / F.lit(SLOTS / blocks)).cast("int")))
-    sent = stored(sent, "shard-sent")
-
-    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sent.groupBy("shard", "part").count()
-              .select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
-    inside = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place", ties))
-    return (sent.withColumn("inside", inside).join(starts, ["shard", "part"])
-            .select("data.*", "shard", (F.col("before") + F.col("inside") - 1).alias("slot")))
-
-
-def write_shards(docs: DataFrame, path: str, **settings) -> DataFrame:
-    """Write whole documents as one folder per shard, each file in slot order, and read them back."""
-    placed = assign_shards(docs, **settings)
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+    spark = docs.sparkSession
+    docs = without(docs, "shard", "slot", "part", "row")
+
+    def shuffled(step: str, number: str):
+        return F.xxhash64(F.lit(f"{step} {seed}"), number)
+
+    with same_partitions(spark):
+        sizes = {r["block"]: r["count"] for r in docs.groupBy(F.spark_partition_id().alias("block")).count().collect()}
+        blocks = sorted(sizes)
+        matrix = communication_matrix([sizes[b] for b in blocks], shards, random.Random(seed))
+        upto = [(b, [sum(sent[:s + 1]) for s in range(shards)]) for b, sent in zip(blocks, matrix)]
+        parts = max(1, -(-len(blocks) // shards))
+        rank = F.col("row").bitwiseAND((1 << ROW_BITS) - 1)
+        sent = (docs.withColumn("row", F.monotonically_increasing_id()).sortWithinPartitions(shuffled("send", "row"))
+                .withColumn("row", F.monotonically_increasing_id())
+                .withColumn("block", F.shiftright("row", ROW_BITS).cast("int"))
+                .join(spark.createDataFrame(upto, "block int, upto array<long>"), "block")
+                .withColumn("shard", F.size(F.filter("upto", lambda n: n <= rank)))
+                .withColumn("part", F.pmod(shuffled("part", "row"), F.lit(parts)).cast("int")))
+        received = (sent.repartitionById(shards * parts, F.col("shard") * parts + F.col("part"))
+                    .sortWithinPartitions("shard", "part", shuffled("receive", "row"))
+                    .withColumn("row", F.monotonically_increasing_id()).select(*docs.columns, "part", "row", "shard"))
+        received.write.option("compression", "zstd").partitionBy("shard").parquet(path)
+
+    written = spark.read.schema(received.schema).parquet(path)
+    runs = written.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    room = [sum(sent[s] for sent in matrix) for s in range(shards)]
+    found = {r["shard"]: r["rows"] for r in runs.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
+    if [found.get(s, 0) for s in range(shards)] != room:
+        raise RuntimeError("the table was cut into other partitions while it was read; write it to files first")
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
+    starts = runs.select("shard", "part", (before - F.col("first")).alias("shift"))
+    return (written.join(starts, ["shard", "part"])
+            .select(*[F.col(f"`{c}`") for c in docs.columns], "shard", (F.col("row") + F.col("shift")).alias("slot")))

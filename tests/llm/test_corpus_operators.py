@@ -68,6 +68,24 @@ def test_mix_handles_odd_rows(documents, odd_documents):
     assert {r["text"] for r in mixing.mixed_documents(nameless).collect()} == {f"text {i}" for i in range(9)}
 
 
+def test_mix_has_each_document_at_its_finish_times(spark, documents):
+    rng = random.Random(8)
+    rows = [(i if i % 9 else None, " ".join("w" * rng.randrange(12)), "en", rng.choice(["a", "a", "a", "b", None])) for i in range(900)]
+    rows += [(5000, "same row", "en", "a")] * 40 + [(6000 + i, None, "en", "blank") for i in range(300)]
+    docs = documents(rows)
+    turns = mixing.document_turns(docs, block_rows=50).cache()
+    want = Counter((r["row_key"], round(t, 9)) for r in turns.collect() for t in r["turns"])
+    mix = mixing.in_turn(docs, turns, range_rows=70)
+    got = [(r["range"], r["turn"], r["row_key"]) for r in mix.collect()]
+    assert Counter((key, round(turn, 9)) for _, turn, key in got) == want
+    spans = defaultdict(list)
+    for number, turn, _ in got:
+        spans[number].append(turn)
+    assert len(spans) > 10 and all(s == sorted(s) for s in spans.values())
+    ordered = [spans[k] for k in sorted(spans)]
+    assert all(a[-1] <= b[0] for a, b in zip(ordered, ordered[1:])) and max(map(len, ordered)) < 250
+
+
 def test_budget_search_sorts_each_finish_time_once(spark, monkeypatch):
     turns = spark.range(5000).selectExpr("if(id < 4990, 0, 10) as size", "if(id < 4990, 1.0D, 1.0D + (id - 4989) / 100) as finish")
     sorted_rows = []
@@ -86,27 +104,61 @@ def test_budget_search_sorts_each_finish_time_once(spark, monkeypatch):
 def test_words_taken_are_those_of_a_written_mix(spark, documents, tmp_path, monkeypatch):
     docs = documents([(i, "word " * (i % 7), "en", "abc"[i % 3]) for i in range(300)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    written = {}
-    monkeypatch.setattr(jobs, "stored", lambda df, name: written.setdefault(name, frames.stored(df, name)))
+    written, write = [], mixing.write_mix
+    monkeypatch.setattr(mixing, "write_mix", lambda *args: written.append(write(*args)) or written[0])
     taken = {r["doc_id"]: r["taken"] for r in jobs.source_mix(spark, str(tmp_path)).collect()}
     mix = Counter()
-    for r in written["source-mix"].select("document.*").collect():
+    for r in written[0].select("document.*").collect():
         mix[r["doc_id"]] += len(r["text"].split())
     assert len(taken) == 300 and 0 in taken.values() and all(taken[i] == mix[i] for i in taken)
 
 
-def test_shards_are_exact_and_uniform(spark, odd_documents):
-    docs = spark.range(10_007).withColumnRenamed("id", "doc_id")
-    got = sharding.assign_shards(docs, shards=16, block_rows=700).collect()
+def test_shards_are_exact_and_uniform(spark, odd_documents, tmp_path):
+    spark.range(10_007).withColumnRenamed("id", "doc_id").repartitionByRange(14, "doc_id").write.parquet(f"{tmp_path}/rows")
+    docs = spark.read.parquet(f"{tmp_path}/rows")
+    got = sharding.write_shards(docs, f"{tmp_path}/shards").collect()
     slots = defaultdict(list)
     for r in got:
         slots[r["shard"]].append(r["slot"])
     assert sorted(map(len, slots.values())) == [625] * 9 + [626] * 7
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sorted(r["doc_id"] for r in got) == list(range(10_007))
     near = Counter((r["doc_id"] // 1000, r["shard"]) for r in got if r["doc_id"] < 10_000)
     assert sum((n - 62.5) ** 2 / 62.5 for n in near.values()) < 220  # chi-square, 159 cells of freedom
-    assert sharding.assign_shards(odd_documents, 4).count() == 9
-    assert sharding.assign_shards(odd_documents.limit(0), 4).count() == 0
+    halves = Counter((r["doc_id"] < 5000, r["slot"] < 312) for r in got)
+    assert all(2300 < n < 2700 for n in halves.values())
+    sizes = Counter(r["shard"] for r in sharding.write_shards(odd_documents, f"{tmp_path}/odd", 4).collect())
+    assert sorted(sizes.values()) == [2, 2, 2, 3]
+    assert sharding.write_shards(odd_documents.limit(0), f"{tmp_path}/none", 4).count() == 0
+    clashing = odd_documents.withColumnsRenamed({"size": "Shard", "score": "slot"})
+    assert sharding.write_shards(clashing, f"{tmp_path}/clash", 4).columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
+
+
+def test_partitions_stay_the_same_with_fewer_cores(spark, tmp_path):
+    spark.range(50_000).withColumnRenamed("id", "doc_id").repartition(3).write.parquet(f"{tmp_path}/rows")
+    docs = spark.read.parquet(f"{tmp_path}/rows")
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+
+    def blocks():
+        return sorted((r[0], r[1]) for r in docs.groupBy(F.spark_partition_id()).count().collect())
+
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    free = blocks()
+    with sharding.same_partitions(spark):
+        assert spark.conf.get(parallelism) == str(spark.sparkContext.defaultParallelism) and blocks() == free
+    spark.conf.set(parallelism, "31")
+    other = blocks()
+    with sharding.same_partitions(spark):
+        assert spark.conf.get(parallelism) == "31" and blocks() == other != free
+    spark.conf.unset(parallelism)
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_moved_rows_raise_an_error(documents, tmp_path, monkeypatch):
+    counts = sharding.communication_matrix
+    monkeypatch.setattr(sharding, "communication_matrix", lambda sizes, *rest: counts([n + 1 for n in sizes], *rest))
+    with pytest.raises(RuntimeError):
+        sharding.write_shards(documents(["a", "b", "c"]), f"{tmp_path}/shards", 2)
 
 
 def test_shards_hold_whole_documents(spark, odd_documents, tmp_path):

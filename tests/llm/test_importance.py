@@ -7,6 +7,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import xxhash
+
 from effortlens.llm import importance
 
 
@@ -52,8 +55,8 @@ def test_draw_equals_plain_python(documents):
 
 
 def test_ngrams_with_equal_hashes_keep_their_own_slots(monkeypatch):
-    import numpy as np
     monkeypatch.setattr(importance.xxhash, "xxh64_intdigest", lambda word: len(word) % 3)
+    monkeypatch.setattr(importance, "hash_words", lambda eights, starts, lengths: lengths % 3)
     words = [b"ab", b"ba", b"ab", b"abcdefgh1", b"abcdefgh2", b"abcdefgh1", b"z" * 80, b"z" * 79 + b"y", b"z" * 80]
     ends = np.cumsum([len(w) for w in words])
     starts = np.append(0, ends[:-1])
@@ -64,6 +67,15 @@ def test_ngrams_with_equal_hashes_keep_their_own_slots(monkeypatch):
     assert [table.bucket[s] for s in table.slots] == [zlib.crc32(w) % 1000 for w in words]
 
 
+def test_hashes_equal_the_library():
+    data = np.random.default_rng(1).integers(0, 256, 400, np.uint8)
+    starts, lengths = np.arange(300) % 97, np.arange(300) % 32
+    eights = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,))
+    want = [data[a:a + n].tobytes() for a, n in zip(starts, lengths)]
+    assert importance.hash_words(eights, starts, lengths).tolist() == [xxhash.xxh64_intdigest(w) for w in want]
+    assert importance.checksums(data, starts, lengths).tolist() == [zlib.crc32(w) for w in want]
+
+
 def test_target_like_documents_are_drawn_whole(documents):
     rng = random.Random(4)
     def text(words):
