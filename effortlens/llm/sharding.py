@@ -16,7 +16,7 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from effortlens.llm.frames import without
 
@@ -91,7 +91,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
     The table is read twice, first for the row count of each partition.  Both
     times must give the same partitions: that holds for files, and other frames
     are best written first.  If rows moved in between, this raises an error.
-    The driver holds ``shards`` counts per partition.
+    The driver holds ``shards`` counts per partition, and so does every task.
     """
     spark = docs.sparkSession
     docs = without(docs, "shard", "slot", "part", "row")
@@ -109,7 +109,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
         sent = (docs.withColumn("row", F.monotonically_increasing_id()).sortWithinPartitions(shuffled("send", "row"))
                 .withColumn("row", F.monotonically_increasing_id())
                 .withColumn("block", F.shiftright("row", ROW_BITS).cast("int"))
-                .join(spark.createDataFrame(upto, "block int, upto array<long>"), "block")
+                .join(F.broadcast(spark.createDataFrame(upto, "block int, upto array<long>")), "block")
                 .withColumn("shard", F.size(F.filter("upto", lambda n: n <= rank)))
                 .withColumn("part", F.pmod(shuffled("part", "row"), F.lit(parts)).cast("int")))
         received = (sent.repartitionById(shards * parts, F.col("shard") * parts + F.col("part"))
@@ -118,12 +118,12 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
         received.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
     written = spark.read.schema(received.schema).parquet(path)
-    runs = written.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
-    room = [sum(sent[s] for sent in matrix) for s in range(shards)]
-    found = {r["shard"]: r["rows"] for r in runs.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
-    if [found.get(s, 0) for s in range(shards)] != room:
+    runs = written.groupBy("shard", "part").agg(F.count("*").alias("rows"), F.min("row").alias("first")).orderBy("shard", "part").collect()
+    slots, starts = [0] * shards, []
+    for run in runs:
+        starts.append((run["shard"], run["part"], slots[run["shard"]] - run["first"]))
+        slots[run["shard"]] += run["rows"]
+    if slots != [sum(sent[s] for sent in matrix) for s in range(shards)]:
         raise RuntimeError("the table was cut into other partitions while it was read; write it to files first")
-    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
-    starts = runs.select("shard", "part", (before - F.col("first")).alias("shift"))
-    return (written.join(starts, ["shard", "part"])
+    return (written.join(F.broadcast(spark.createDataFrame(starts, "shard int, part int, shift long")), ["shard", "part"])
             .select(*[F.col(f"`{c}`") for c in docs.columns], "shard", (F.col("row") + F.col("shift")).alias("slot")))
