@@ -142,6 +142,10 @@ def test_stability_known_answers(spark):
     assert sweep["user_type=U"].category == "High Performing"
     assert sweep["user_type=W"].category == "Needs Attention"
     assert sweep["user_type=W"].stability_score == pytest.approx(0.817857, abs=1e-6)
+    # V is flat: it is the least varied, has slope 0 and no fit.
+    assert sweep["user_type=V"].stability_score == 0.0
+    assert {(r.kind, r["rank"]): r.segment for r in stability.stability_extremes(
+        stability.stability_sweep(df, [["user_type"]]), 1).collect()} == {("stable", 1): "user_type=V", ("variable", 1): "user_type=W"}
 
 
 def test_gaps_close_up_in_cell_positions(spark):
