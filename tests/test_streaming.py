@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from effortlens.operators import features as feat
 from effortlens.operators import profiles
 from effortlens.sources import tables
 from effortlens.sources.responses import read_responses
-from effortlens.streaming import ingest
+from effortlens.streaming import ingest, site_status
 from compare import assert_same
 
 
@@ -65,3 +66,22 @@ def test_wave_totals_stream_equals_batch(spark):
     batch = feat.build_feature_table(read_responses(tables.read_table(spark, data_dir, tables.RESPONSES)), waves)
     want = profiles.wave_trend(batch, None).select("wave", "wave_order", "responses", "mean_score")
     assert_same(got, want.toPandas())
+
+
+@pytest.mark.parametrize("files_per_batch,stop_after", [(1, 2), (3, 4)])
+def test_site_status_equals_one_pass(spark, files_per_batch, stop_after):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    waves = tables.read_table(spark, data_dir, tables.WAVES)
+    # The newest answers come first, so that all others are late.
+    files = _stage(spark, data_dir, landing, 4)[::-1]
+    for part in (files[:stop_after], files[stop_after:]):
+        for f in part:
+            f.coalesce(1).write.mode("append").parquet(landing)
+        site_status.run_site_status(spark, landing, waves, out, ckpt, files_per_batch)
+    batch = feat.build_feature_table(read_responses(tables.read_table(spark, data_dir, tables.RESPONSES)), waves).toPandas()
+    want = batch[batch.site_id.notna()].sort_values(["responded_at", "response_id"]).groupby("site_id").agg(
+        responses=("response_id", "size"), mean_score=("score", "mean"), last_response_id=("response_id", "last"),
+        last_responded_at=("responded_at", "last"), last_score=("score", "last")).reset_index()
+    assert_same(site_status.read_site_status(spark, out), want)
