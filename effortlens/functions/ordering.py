@@ -107,3 +107,43 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
         else:
             out.append((higher - pos) * low_v + (pos - lower) * high_v)
     return out
+
+
+def interpolated(position: float, value_at) -> float:
+    """The value at a fractional rank, between those at its neighbouring whole ranks."""
+    lower, higher = math.floor(position), math.ceil(position)
+    low, high = value_at(lower), value_at(higher)
+    return low if low == high else (higher - position) * low + (position - lower) * high
+
+
+def named_quantiles(values: DataFrame, probs: dict[str, Sequence[float]]) -> dict[str, list[float]]:
+    """Exact quantiles of several sets of values at once, as Spark's ``percentile`` computes them.
+
+    ``values`` has ``name`` and ``value``; nulls are left out, and a name without values
+    gets an empty list.  One exchange sorts the counts of all distinct values by
+    name and value.  Totals per sorted part, which reach the driver, show
+    where each wanted rank lies, and only those parts are ranked.
+    """
+    from effortlens.session import materialize
+    counts = values.where("value is not null").groupBy("name", F.col("value").cast("double").alias("value")).agg(F.count("*").alias("n"))
+    counts = materialize(counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()))
+    totals: dict[str, list] = {}
+    for row in counts.groupBy("name", "part").agg(F.sum("n").alias("n")).orderBy("name", "part").collect():
+        totals.setdefault(row["name"], []).append((row["part"], row["n"]))
+    positions = {name: [p * (sum(n for _, n in totals[name]) - 1) for p in wanted] for name, wanted in probs.items() if name in totals}
+    ranks = []
+    for name, places in positions.items():
+        before = 0
+        for part, n in totals[name]:
+            ranks += [(name, part, before, r) for r in sorted({f(p) for p in places for f in (math.floor, math.ceil)}) if before <= r < before + n]
+            before += n
+    if not ranks:
+        return {name: [] for name in probs}
+    wanted = values.sparkSession.createDataFrame(ranks, "name string, part int, before long, rank long")
+    # A few ranks per name.
+    ranked = counts.join(F.broadcast(wanted.select("name", "part").distinct()), ["name", "part"], "left_semi").withColumn(
+        "through", F.sum("n").over(Window.partitionBy("name", "part").orderBy("value")))
+    place = F.col("rank") - F.col("before")
+    found = ranked.join(F.broadcast(wanted), ["name", "part"]).where((place < F.col("through")) & (place >= F.col("through") - F.col("n")))
+    at = {(r["name"], r["rank"]): r["value"] for r in found.select("name", "rank", "value").collect()}
+    return {name: [interpolated(p, lambda r: at[name, r]) for p in positions.get(name, [])] for name in probs}

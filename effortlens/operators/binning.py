@@ -70,8 +70,12 @@ def collect_edges(df: DataFrame, column: str, n: int) -> list[float]:
     merged; the value kept is never rounded, so a row equal to an edge stays
     on its side.  At most n + 1 values reach the driver.
     """
+    return merged_edges(exact_quantiles(df, column, [i / n for i in range(n + 1)]))
+
+
+def merged_edges(quantiles: Sequence[float]) -> list[float]:
     edges: list[float] = []
-    for edge in exact_quantiles(df, column, [i / n for i in range(n + 1)]):
+    for edge in quantiles:
         if not edges or edge - edges[-1] > 1e-12 * max(abs(edge), abs(edges[-1])):
             edges.append(edge)
     return edges

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortlens.functions.distributions import f_pvalue, t_pvalue, tukey_pvalue, tukey_quantile
@@ -83,6 +83,31 @@ def group_moments(df: DataFrame, group: str | Column, value: str = "score", name
                            F.var_samp("_v").alias("var"))
 
 
+def factor_moments(df: DataFrame, factors: dict[str, Column], score: str = "score") -> DataFrame:
+    """Count, mean and sample variance of the score per value of every factor, from one aggregation.
+
+    One row per ``factor`` and non-null ``group``.  ``wave_order`` is the least in the group.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("factor"), value.cast("string").alias("group"))
+                                 for name, value in factors.items()]))
+    return (df.select(values.alias("f"), F.col(score).cast("double").alias("_v"), "wave_order").select("f.*", "_v", "wave_order")
+            .where("group is not null and _v is not null").groupBy("factor", "group")
+            .agg(F.count("*").alias("n"), F.avg("_v").alias("mean"), F.var_samp("_v").alias("var"), F.min("wave_order").alias("wave_order")))
+
+
+def anova_table(moments: DataFrame) -> DataFrame:
+    """One-way ANOVA of every factor in ``factor_moments``, one row each."""
+    grand = F.sum(F.col("n") * F.col("mean")).over(Window.partitionBy("factor")) / F.sum("n").over(Window.partitionBy("factor"))
+    within = F.coalesce("var", F.lit(0.0)) * (F.col("n") - 1)
+    sums = (moments.withColumn("off", F.col("mean") - grand).groupBy("factor")
+            .agg(F.count("*").cast("int").alias("groups"), F.sum("n").cast("long").alias("n"), F.sum(within).alias("ssw"),
+                 F.sum(F.col("n") * F.col("off") * F.col("off")).alias("ssb")))
+    k, n = F.col("groups"), F.col("n")
+    f = F.when((k >= 2) & (n > k) & (F.col("ssw") > 0), F.try_divide(F.col("ssb") / (k - 1), F.col("ssw") / (n - k)))
+    return (sums.select("factor", "groups", "n", f.alias("f_stat"), (k - 1).cast("int").alias("df_between"), (n - k).cast("long").alias("df_within"))
+            .withColumn("p_value", f_pvalue("f_stat", "df_between", "df_within")))
+
+
 def welch_columns(n1, m1, v1, n2, m2, v2):
     """(t, df) of the unequal-variance test; null with under two rows a side or no variance."""
     div = F.try_divide

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effortlens.operators import ad_spend as ads
-from effortlens.operators import binning, churn, inference, logit, matching, modeling, stability
+from effortlens.operators import binning, churn, inference, logit, matching, modeling, significance_report, stability
+from effortlens.session import materialize
 from effortlens.sources import tables
 
 
@@ -33,15 +34,17 @@ def persist(df: DataFrame, work: str, name: str) -> DataFrame:
 
 def ad_spend_study(features: DataFrame, ad_spend: DataFrame, work: str) -> FlowResult:
     """Advertiser correlations (written as CSV), quintile, bracket and quadrant tables, coverage."""
+    ad_spend = persist(ad_spend, work, "ad_spend")
     joined = persist(ads.join_ad_spend(features, ad_spend), work, "ad_joined")
-    correlations = ads.ad_spend_correlations(joined)
+    thresholds = ads.ad_thresholds(joined, ad_spend)
+    correlations = persist(ads.ad_spend_correlations(joined), work, "ad_spend_correlations")
     csv_path = tables.write_csv(correlations, f"{work.rstrip('/')}/ad_spend_correlations_csv")
     out = FlowResult(correlations, paths={"correlations_csv": csv_path})
     out.tables.update({
-        "quintiles": ads.spend_quintile_analysis(joined),
+        "quintiles": ads.spend_quintile_analysis(joined, edges=thresholds.cost_edges),
         "brackets": ads.spend_bracket_analysis(joined),
-        "efficiency_vs_population": ads.efficiency_vs_population(joined, ad_spend),
-        "efficiency_among_respondents": ads.efficiency_among_respondents(joined),
+        "efficiency_vs_population": ads.efficiency_vs_population(joined, ad_spend, medians=thresholds.population),
+        "efficiency_among_respondents": ads.efficiency_among_respondents(joined, medians=thresholds.respondents),
         "coverage": ads.ad_spend_coverage(features, ad_spend),
     })
     return out
@@ -49,14 +52,28 @@ def ad_spend_study(features: DataFrame, ad_spend: DataFrame, work: str) -> FlowR
 
 def wave_comparison_study(features: DataFrame, waves: DataFrame,
                           factors=("wave", "db_number", "rollout_cohort", "user_type")) -> FlowResult:
-    """Pairwise Welch tests between waves, plus ANOVA and Tukey HSD by each factor."""
+    """Pairwise Welch tests between waves, plus ANOVA and Tukey HSD by each factor.
+
+    The answers are aggregated once for all factors.
+    """
     out = FlowResult(inference.pairwise_wave_tests(features, waves))
+    moments = materialize(inference.factor_moments(features, {f: F.col(f) for f in factors}))
     for f in factors:
-        out.tables[f"anova_{f}"] = inference.anova(features, f)
-        out.tables[f"tukey_{f}"] = inference.tukey_hsd(features, f)
+        own = moments.where(F.col("factor") == f)
+        out.tables[f"anova_{f}"] = inference.anova_table(own)
+        out.tables[f"tukey_{f}"] = inference.tukey_from_moments(own)
     return out
 
 
+def significance_tests(features: DataFrame, ad_spend: DataFrame, work: str) -> FlowResult:
+    """Every significance test of the study side by side, with the group moments they were computed from."""
+    ad_spend = persist(ad_spend, work, "ad_spend")
+    joined = persist(ads.join_ad_spend(features, ad_spend), work, "ad_joined")
+    flagged = inference.advertiser_flag(features, ad_spend)
+    moments = persist(significance_report.report_moments(flagged, joined, ads.ad_thresholds(joined, ad_spend)), work, "moments")
+    return FlowResult(persist(significance_report.list_tests(moments), work, "report"), {"moments": moments})
+
+
 def churn_study(features: DataFrame, churn_rows: DataFrame, work: str, k: int = 1) -> FlowResult:
     """Label churn, score propensity, match, and fit churn on score over the matched sample."""
     labelled = persist(churn.label_churn(features, churn_rows), work, "labelled")

@@ -313,6 +313,23 @@ def run_wave_comparison_study(spark, data_dir):
     return _reported(spark, "wave-tests", flow)
 
 
+def run_significance_tests(spark, data_dir):
+    """Statistic, p-value and marker of every test of the study, written as a table."""
+    from effortlens.plans.flows import significance_tests
+    from effortlens.session import work_dir
+    return significance_tests(_features_once(spark, data_dir), ad_spend(spark, data_dir), work_dir(spark, "test-report")).main
+
+
+def run_wave_panel_test(spark, data_dir):
+    from effortlens.operators.wave_changes import wave_panel_test
+    return wave_panel_test(features(spark, data_dir))
+
+
+def run_wave_change_drivers(spark, data_dir):
+    from effortlens.operators.wave_changes import wave_change_drivers
+    return wave_change_drivers(features(spark, data_dir))
+
+
 # Churn
 
 def labelled(spark, data_dir):
@@ -432,6 +449,27 @@ def run_churn_logit(spark, data_dir):
     return _reported(spark, "churn-logit", FlowResult(terms, {"fit": fit}))
 
 
+def run_churn_category_model(spark, data_dir):
+    """Terms of the churn model with role, site type, add-on and partner beside the numeric covariates."""
+    from effortlens.operators.category_logit import churn_category_model
+    return churn_category_model(labelled_once(spark, data_dir))
+
+
+def run_churn_risk_sites(spark, data_dir):
+    """Sites not yet due to cancel with their probability of churn, written beside the saved model."""
+    from effortlens.operators.churn_risk import churn_risk_sites
+    from effortlens.session import work_dir
+    work = work_dir(spark, "churn-risk")
+    return tables.write_parquet(churn_risk_sites(labelled_once(spark, data_dir), f"{work}/model"), f"{work}/sites")
+
+
+def run_matching_balance(spark, data_dir):
+    from effortlens.operators.churn_risk import matching_balance
+    from effortlens.operators.matching import nearest_match
+    rows, scored, _, _ = _scored(spark, data_dir)
+    return matching_balance(rows, nearest_match(scored, 1))
+
+
 def run_classification_report(spark, data_dir):
     from effortlens.operators.logit import churn_logit, classification_report
     return classification_report(churn_logit(labelled_once(spark, data_dir))[2])
