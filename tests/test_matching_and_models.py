@@ -103,6 +103,37 @@ def test_tree_shap_equals_brute_force_shapley():
     assert base == pytest.approx(_expected_value(tree, x[0], set()))
 
 
+def random_tree(rng, depth, features):
+    """A tree of random splits, some of them on the same feature twice; some branches end early."""
+    nodes = []
+
+    def grow(level, cover):
+        i = len(nodes)
+        nodes.append([-1, -1, -1, 0.0, float(rng.normal()), cover])
+        if level < depth and cover > 3 and rng.random() < 0.9:
+            part = float(rng.integers(1, int(cover)))
+            nodes[i][2:4] = int(rng.integers(features)), float(rng.integers(1, 6)) / 6
+            nodes[i][0] = grow(level + 1, part)
+            nodes[i][1] = grow(level + 1, cover - part)
+        return i
+
+    grow(0, 500.0)
+    left, right, feature, threshold, value, cover = map(np.array, zip(*nodes))
+    return modeling.TreeArrays(left, right, feature, threshold, value, cover)
+
+
+def test_forest_shap_equals_brute_force():
+    rng = np.random.default_rng(6)
+    trees = [random_tree(rng, depth, 4) for depth in (0, 1, 3, 6, 6)]
+    # Many values lie exactly on a split.
+    x = rng.integers(0, 7, (30, 4)) / 6
+    phi, pred, base = modeling.forest_shap([modeling.leaf_tables(t, 4) for t in trees], x, rows_at_once=7)
+    for row in range(len(x)):
+        assert np.allclose(phi[row], np.mean([brute_force_shap(t, x[row], 4) for t in trees], axis=0), atol=1e-12)
+        assert pred[row] == pytest.approx(np.mean([_expected_value(t, x[row], set(range(4))) for t in trees]))
+        assert base + phi[row].sum() == pytest.approx(pred[row])
+
+
 def test_forest_quality_importance_and_shap_law(spark):
     rng = np.random.default_rng(9)
     n = 1500
