@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -38,9 +39,15 @@ def rank_file(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def special_tokens(folder: str | None = None) -> dict[str, int]:
+    """Special tokens of the tokenizer that belongs to ``rank_file``, with their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens."""
-    pieces = packing.pack_documents(table(spark, data_dir, "documents"), rank_file())
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"), rank_file(), special_tokens=special_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -25,11 +25,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def tokenizer(ranks: bytes):
-    """Byte-pair encoder for the content of a ``.tiktoken`` rank file."""
+def tokenizer(ranks: bytes, special: tuple[tuple[str, int], ...] = ()):
+    """Byte-pair encoder for the content of a ``.tiktoken`` rank file and special tokens with their ids."""
     import tiktoken
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=dict(special))
 
 
 class SequencePacker:
@@ -91,14 +91,17 @@ class SequencePacker:
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, linear: float = 1.0,
-                   quadratic: float = 1 / 1024, end_token: int = 0, window: int = 512) -> DataFrame:
+                   quadratic: float = 1 / 1024, end_token: int = 0, window: int = 512,
+                   special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Tokenise whole texts and pack them into sequences of at most ``length`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (tokens of its document before
     it), ``ids`` (token ids as little-endian unsigned 32-bit integers),
     ``length``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
-    ``ranks`` is the content of a ``.tiktoken`` file.  Every document ends
+    ``ranks`` is the content of a ``.tiktoken`` file.  A text that holds one of
+    the ``special_tokens`` gets its id there; without them their strings
+    are ordinary text.  Every document ends
     with ``end_token``; a null or empty text is that token alone.  Each token
     lies in exactly one piece.  All sequences are full, except that each
     input split ends with a few whose lengths are powers of two.  Repeated
@@ -111,9 +114,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, linear: fl
         StructField("length", LongType()), StructField("doc_tokens", LongType()),
         StructField("sequence_id", LongType()), StructField("offset", LongType())])
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    special = tuple((special_tokens or {}).items())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(shared.value)
+        encoder = tokenizer(shared.value, special)
         packer = SequencePacker(length, linear, quadratic, window)
         base = TaskContext.get().partitionId() << 33
         out: list[tuple] = []
@@ -131,7 +135,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, linear: fl
         for rows in batches:
             id_arrow = rows.schema.field(0).type
             for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = np.array(encoder.encode_ordinary(text.as_py() or "") + [end_token], "<u4")
+                ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + [end_token], "<u4")
                 out.extend(packer.add((doc_id, len(ids)), ids))
                 if len(out) >= 4096:
                     yield batch(id_arrow)

@@ -79,16 +79,18 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     seen = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"),
                         targets.alias("targets"))
     seen = stored(seen.select("page_id", "host", "path", "address", pattern.alias("rule"), ruled.alias("ruled"),
-                              F.transform("targets", lambda t: address(
-                                  F.when(t.startswith("/") & ~t.startswith("//"), F.concat(origin, t))
-                                  .when(t.startswith("//"), F.concat(F.lit("https:"), t)).otherwise(t))).alias("targets")),
+                              F.transform("targets", lambda t: F.when(t.startswith("/") & ~t.startswith("//"), F.concat(origin, t))
+                                          .when(t.startswith("//"), F.concat(F.lit("https:"), t)).otherwise(t)).alias("targets")),
                   "urls")
-    links = seen.select(F.col("address").alias("a"), F.explode("targets").alias("b"))
+    target = F.col("target")
+    targets = seen.select(F.col("address").alias("a"), F.explode("targets").alias("target"))
+    links = targets.select("a", address(target).alias("b"))
     aliases = stored(connected_components(links), "aliases").withColumnRenamed("node", "address")
 
-    linked = F.concat(F.lit("https://"), F.col("address"))
-    linked = (aliases.select("address", host_of(linked).alias("host"), path_of(linked).alias("path"))
-              .withColumn("path", F.when(F.col("path") == "", "/").otherwise(F.col("path"))).select("address", ruled.alias("ruled")))
+    # Rules look at the path as the link gives it, with its closing slash.
+    linked = (targets.select(address(target).alias("address"), host_of(target).alias("host"), path_of(target).alias("path"))
+              .withColumn("path", F.when(F.col("path") == "", "/").otherwise(F.col("path")))
+              .where("address is not null").select("address", ruled.alias("ruled")))
     decisions = (seen.select("address", "ruled").unionAll(linked).where("ruled is not null").groupBy("address").agg(F.min("ruled").alias("ruled"))
                  .join(aliases, "address", "left").withColumn("component", F.coalesce("component", "address"))
                  .groupBy("component").agg(F.min("ruled").alias("inherited")))  # "allow" sorts before "block"

@@ -12,12 +12,13 @@ from effortlens.llm import components, frames, jobs, mixing, near_duplicates, pa
 from effortlens.llm.jobs import rank_file
 
 
-def test_pieces_give_back_the_tokenizers_ids(documents, odd_documents):
+def test_pieces_give_back_the_tokenizers_ids(spark, odd_documents):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = odd_documents.dropDuplicates(["doc_id"])
+    marked = [(50, "one<|endoftext|>two <|endoftext|>\n<|endoftext|><|endoftext"), (51, "<|endoftext|>")]
+    docs = odd_documents.dropDuplicates(["doc_id"]).select("doc_id", "text").union(spark.createDataFrame(marked, "doc_id long, text string"))
     pieces, filled = defaultdict(list), defaultdict(list)
-    for r in packing.pack_documents(docs.repartition(2), rank_file(), length=128, window=4).collect():
+    for r in packing.pack_documents(docs.repartition(2), rank_file(), length=128, window=4, special_tokens=jobs.special_tokens()).collect():
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist(), r["doc_tokens"]))
         filled[r["sequence_id"]].append((r["offset"], r["length"]))
     for row in docs.collect():

@@ -176,3 +176,14 @@ def test_blocks_reach_aliases_and_allow_goes_first(spark):
     assert got[1] == ("bad.example", "/ads/1", "bad.example/ads/", "block")
     assert [got[i][3] for i in range(1, 10)] == ["block", "block", "block", "allow", "block", "allow", "allow", "allow", "allow"]
     assert got[7][:3] == ("", "", None) and url_filter.judge_urls(pages, rules).count() == 10
+
+
+def test_rules_on_folders_reach_aliases(spark):
+    pages = spark.createDataFrame([
+        (1, "https://a.example/x", '<link rel="canonical" href="https://shop.com/de/">', "clash"), (2, "https://a.example/y", '<link rel="canonical" href="/x">', "clash"),
+        (3, "https://b.example/", '<link rel="canonical" href="https://shop.com/de">', "clash"), (4, "https://c.example/", "", None),
+    ], "page_id long, url string, html string, Host string")
+    rules = [url_filter.Rule("block", "com/de/")]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow"}
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
