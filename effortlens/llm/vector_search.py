@@ -2,13 +2,15 @@
 
 Vectors are dealt to lists around centroids of about equally large clusters.
 A vector near the boundary of several clusters is put into each of their
-lists.  Their number is bounded, so the nearest ones are found by comparing with
-all centroids.  A query reads the lists of the nearest centroids.
+lists.  An in-memory graph of the centroids finds the lists of a vector or
+query, and a query reads those whose centroids are hardly farther away than the nearest one.
 Within a list, inner products are exact.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,57 +24,90 @@ from effortlens.llm.frames import bounded_sample, stored
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``list_size`` vectors per list are aimed at, until there are ``max_lists`` lists.
+    """``list_size`` vectors per list are aimed at; in large tables lists grow with the square root of the rows, as their number does.
 
-    ``sample`` bounds the vectors that centroids are fitted on.  A vector
+    Centroids are fitted on ``sample`` vectors, or on four per list if those are more.  A vector
     joins up to ``copies`` lists; all but the first must be within
-    ``copy_ratio`` of the nearest one's squared distance.  A query reads the
-    number of lists to the power of ``read_power``, at least ``min_read``: the
-    more lists there are, the more of them share its neighbours.
+    ``copy_ratio`` of the nearest one's squared distance.  A query reads the lists within
+    ``read_ratio``, but no more than four and the number of lists to the power of ``read_power``.
     ``block`` bounds the vectors of a list that one task holds at a time.
     """
     list_size: int = 400
-    max_lists: int = 4096
     sample: int = 20_000
     copies: int = 3
     copy_ratio: float = 1.3
-    min_read: int = 16
+    read_ratio: float = 1.3
     read_power: float = 0.75
     block: int = 20_000
 
 
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """Centres of ``count`` clusters, made by halving the largest cluster again and again."""
-    clusters = [sample]
-    while len(clusters) < count:
-        largest = max(range(len(clusters)), key=lambda i: len(clusters[i]))
-        rows = clusters.pop(largest)
-        if len(rows) < 2:
-            clusters.append(rows)
-            break
+    clusters = [(-len(sample), 0, sample)]
+    made = 1
+    while len(clusters) < count and -clusters[0][0] > 1:
+        rows = heapq.heappop(clusters)[2]
         axis = rows[len(rows) // 2] - rows[0]
         for _ in range(4):
             order = np.argsort(rows @ axis, kind="stable")
             low, high = rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]
             axis = high.mean(axis=0) - low.mean(axis=0)
-        clusters += [low, high]
-    return np.array([rows.mean(axis=0) for rows in clusters])
-
-
-def nearest_centroids(points: np.ndarray, centroids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` nearest centroids of every point, nearest first, and their squared distances."""
-    width, square = min(width, len(centroids)), (centroids ** 2).sum(axis=1)
-    ids, distances = [], []
-    for first in range(0, len(points), 1024):
-        part = points[first:first + 1024]
-        # A matrix product's last digits depend on its shape: compare without them.
-        away = np.round(np.maximum((part ** 2).sum(axis=1)[:, None] + square - 2 * part @ centroids.T, 0), 9)
-        near = np.sort(np.argpartition(away, width - 1, axis=1)[:, :width], axis=1)
-        distance = np.take_along_axis(away, near, 1)
-        order = np.argsort(distance, axis=1, kind="stable")
-        ids.append(np.take_along_axis(near, order, 1))
-        distances.append(np.take_along_axis(distance, order, 1))
-    return np.concatenate(ids), np.concatenate(distances)
+        for half in (low, high):
+            heapq.heappush(clusters, (-len(half), made, half))
+            made += 1
+    return np.array([rows.mean(axis=0) for *_, rows in clusters])
+
+
+class CentroidGraph:
+    """Finds the centroids nearest to a point by walking from centroid to centroid.
+
+    Each is linked to its nearest neighbours and to a few others far away, which
+    hold the graph together.  The walk keeps the ``width`` nearest centroids met
+    so far and looks at the neighbours of the nearest ones that it hasn't looked at yet.
+    """
+
+    def __init__(self, centroids: np.ndarray, near: int = 20, far: int = 4):
+        self.centroids, self.square = centroids, (centroids ** 2).sum(axis=1)
+        size, links = len(centroids), []
+        for first in range(0, size, 1024):
+            away = self.square - 2 * centroids[first:first + 1024] @ centroids.T
+            links.append(np.argpartition(away, min(near, size - 1), axis=1)[:, :near + 1])
+        steps = np.random.default_rng(0).integers(0, size, (size, far))
+        self.links = np.concatenate([np.concatenate(links), steps], axis=1)
+        self.entries = np.unique(np.linspace(0, size - 1, 64).astype(np.int64))
+
+    def distances(self, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        products = np.einsum("ij,ikj->ik", points, self.centroids[ids])
+        # The last digits of a sum depend on its order: compare without them.
+        return np.round(np.maximum((points ** 2).sum(axis=1)[:, None] + self.square[ids] - 2 * products, 0), 9)
+
+    def nearest(self, points: np.ndarray, width: int, at_once: int = 8) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids found for each point, nearest first, and their squared distances; -1 and infinity fill up."""
+        found = [self.walk(points[i:i + 256], max(width, 64), at_once) for i in range(0, len(points), 256)]
+        return np.concatenate([ids[:, :width] for ids, _ in found]), np.concatenate([away[:, :width] for _, away in found])
+
+    def walk(self, points: np.ndarray, beam: int, at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(points))[:, None]
+        ids = np.broadcast_to(self.entries, (len(points), len(self.entries)))
+        away, looked = self.distances(points, ids), np.zeros(ids.shape, bool)
+        while True:
+            # Sorted by id, copies follow each other, one that was looked at first; then the nearest are kept.
+            order = np.argsort(2 * ids + ~looked, axis=1, kind="stable")
+            ids, away, looked = ids[rows, order], away[rows, order], looked[rows, order]
+            away[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
+            order = np.argsort(away, axis=1, kind="stable")[:, :beam]
+            ids, away, looked = ids[rows, order], away[rows, order], looked[rows, order]
+            ids = np.where(away < np.inf, ids, -1)
+            waiting = ~looked & (ids >= 0)
+            if not waiting.any():
+                return ids, away
+            turn = waiting & (np.cumsum(waiting, axis=1) <= at_once)
+            looked = looked | turn
+            chosen = np.argsort(~turn, axis=1, kind="stable")[:, :at_once]
+            sources = np.where(turn[rows, chosen], ids[rows, chosen], ids[:, :1])
+            met = self.links[sources].reshape(len(points), -1)
+            ids, away = np.concatenate([ids, met], axis=1), np.concatenate([away, self.distances(points, met)], axis=1)
+            looked = np.concatenate([looked, np.zeros(met.shape, bool)], axis=1)
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -113,20 +148,19 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
     def lifted(rows: np.ndarray) -> np.ndarray:
         return np.column_stack([rows, np.sqrt(np.maximum(size["longest"] - (rows ** 2).sum(axis=1), 0))])
 
-    sample = bounded_sample(index, "id", settings.sample).orderBy("id").select("vector").toArrow()
-    lists = max(1, min(settings.max_lists, size["rows"] // settings.list_size, sample.num_rows))
-    shared = table.sparkSession.sparkContext.broadcast(balanced_centroids(lifted(matrix(sample.column(0))), lists))
-
-    read = max(settings.min_read, round(lists ** settings.read_power))
+    lists = max(1, min(size["rows"] // settings.list_size, 4 * math.isqrt(size["rows"])))
+    sample = bounded_sample(index, "id", max(settings.sample, 4 * lists)).orderBy("id").select("vector").toArrow()
+    graph = CentroidGraph(balanced_centroids(lifted(matrix(sample.column(0))), lists))
+    shared = table.sparkSession.sparkContext.broadcast(graph)
+    most = 4 + math.ceil(lists ** settings.read_power)
 
-    def near_lists(least: int, width: int, ratio: float, lift):
+    def near_lists(width: int, ratio: float, lift):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 if not len(rows):
                     continue
-                ids, away = nearest_centroids(lift(matrix(rows.column(1))), shared.value, width)
-                near = away <= ratio * away[:, :1]
-                near[:, :least] = True
+                ids, away = shared.value.nearest(lift(matrix(rows.column(1))), width)
+                near = (away <= ratio * away[:, :1]) & (ids >= 0)
                 chosen = pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()).astype(np.int32),
                                                   pa.array(ids[near].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), chosen], names=["id", "vector", "lists"])
@@ -134,10 +168,10 @@ def search(table: DataFrame, queries: DataFrame, id_column: str, vector_column:
 
     id_type = index.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, vector array<double>, lists array<int>"
-    postings = stored(index.mapInArrow(near_lists(1, settings.copies, settings.copy_ratio, lifted), schema)
+    postings = stored(index.mapInArrow(near_lists(settings.copies, settings.copy_ratio, lifted), schema)
                       .select(F.explode("lists").alias("list"), "id", "vector"), "postings")
     reads = (distinct.select(F.col("asked").alias("id"), "vector")
-             .mapInArrow(near_lists(read, read, 1.0, lambda rows: np.column_stack([rows, np.zeros(len(rows))])), schema)
+             .mapInArrow(near_lists(most, settings.read_ratio, lambda rows: np.column_stack([rows, np.zeros(len(rows))])), schema)
              .select(F.explode("lists").alias("list"), "id", "vector"))
     reads = stored(reads, "reads")
 

@@ -255,6 +255,19 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert vector_search.search(table.limit(0), table.limit(0), "vec_id", "v", 20).count() == 0
 
 
+def test_centroid_graph_finds_the_nearest():
+    rng = np.random.default_rng(7)
+    centroids, points = rng.normal(size=(1500, 24)), rng.normal(size=(300, 24))
+    ids, away = vector_search.CentroidGraph(centroids).nearest(points, 10)
+    exact = ((points[:, None] - centroids) ** 2).sum(axis=2)
+    true = np.argsort(exact, axis=1)[:, :10]
+    assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(ids.tolist(), true.tolist())]) > 0.95
+    assert np.allclose(away, np.take_along_axis(exact, ids, 1)) and (np.diff(away, axis=1) >= 0).all()
+    ids, away = vector_search.CentroidGraph(np.array([[1.0, 0.0], [1.0, 0.0], [0.0, 2.0]])).nearest(np.zeros((2, 2)), 5)
+    assert ids.tolist()[0][:3] == [0, 1, 2] and set(ids[0][3:]) <= {-1}
+    assert vector_search.balanced_centroids(np.ones((3, 2)), 9).shape == (3, 2)
+
+
 def test_nearest_vectors_are_found_among_hundreds_of_lists(spark):
     points = np.random.default_rng(6).normal(size=(12_000, 32))
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
