@@ -30,6 +30,8 @@ def mixed_levels(rows: DataFrame, label: str, text: Sequence[str]) -> tuple[dict
     Removing a level's rows can leave another level with one outcome, so this
     repeats, on counts per combination of levels instead of the rows.
     """
+    if not text:
+        return {}, {}
     cells = materialize(rows.groupBy(*text).agg(F.count("*").alias("n"), F.count_if(label).alias("positive")))
     every, removed = None, {c: [] for c in text}
     while True:
@@ -91,7 +93,7 @@ class Sums:
         return rest, 1 / self.diagonal + np.einsum("ij,ik,kj->j", over, rest, over, optimize=True)
 
 
-def add_up(rows: DataFrame, coef: np.ndarray, n_numbers: int, n_dense: int) -> Sums:
+def add_up(rows: DataFrame, coef: np.ndarray, n_numbers: int, n_text: int, n_dense: int) -> Sums:
     """One pass over encoded rows: ``y``, ``x`` (numbers) and ``terms`` (index of each text column's term, -1 for none)."""
     shared = rows.sparkSession.sparkContext.broadcast(coef)
 
@@ -107,7 +109,7 @@ def add_up(rows: DataFrame, coef: np.ndarray, n_numbers: int, n_dense: int) -> S
         for batch in batches:
             y = batch.column(0).to_numpy()
             x = batch.column(1).flatten().to_numpy().reshape(len(y), n_numbers)
-            terms = batch.column(2).flatten().to_numpy().reshape(len(y), -1)
+            terms = batch.column(2).flatten().to_numpy().reshape(len(y), n_text)
             eta = x @ beta[:n_numbers] + np.where(terms >= 0, beta[terms], 0).sum(axis=1)
             p = 1 / (1 + np.exp(-eta))
             weight, miss = p * (1 - p), y - p
@@ -179,7 +181,7 @@ def fit_category_logit(rows: DataFrame, label: str, numeric: Sequence[str], text
 
     coef, best = np.zeros(size), None
     for passes in range(1, MAX_PASSES + 1):
-        sums = add_up(encoded, coef, n_numbers, n_dense)
+        sums = add_up(encoded, coef, n_numbers, len(text), n_dense)
         if best is not None and sums.log_likelihood < best[1] - 1e-9 * abs(best[1]):
             coef = (coef + best[0]) / 2
             continue

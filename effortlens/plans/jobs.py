@@ -51,6 +51,12 @@ def run_cleaning_audit(spark, data_dir):
     return cleaning_audit(responses(spark, data_dir))
 
 
+def run_rejected_responses(spark, data_dir):
+    from effortlens.operators.rejections import rejected_responses
+    raw = tables.read_table(spark, data_dir, tables.RESPONSES, spread_key="response_id")
+    return _written(spark, rejected_responses(raw, waves(spark, data_dir)), "rejected")
+
+
 def run_backfill_site_id(spark, data_dir):
     return backfill_site_id(responses(spark, data_dir))
 
@@ -470,6 +476,16 @@ def run_matching_balance(spark, data_dir):
     return matching_balance(rows, nearest_match(scored, 1))
 
 
+def run_score_change_churn(spark, data_dir):
+    from effortlens.operators.churn_history import score_change_churn
+    return score_change_churn(features(spark, data_dir), churn(spark, data_dir))
+
+
+def run_churn_backtest(spark, data_dir):
+    from effortlens.operators.churn_history import churn_backtest
+    return churn_backtest(features(spark, data_dir), churn(spark, data_dir), waves(spark, data_dir))
+
+
 def run_classification_report(spark, data_dir):
     from effortlens.operators.logit import churn_logit, classification_report
     return classification_report(churn_logit(labelled_once(spark, data_dir))[2])
