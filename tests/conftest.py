@@ -5,6 +5,7 @@ import pytest
 
 from effortlens.session import build_session
 
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

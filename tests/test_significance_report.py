@@ -6,25 +6,28 @@ import numpy as np
 import pytest
 
 from effortlens.functions.ordering import named_quantiles
-from effortlens.operators.inference import anova
+from effortlens.operators import ad_spend as ads
+from effortlens.operators import inference as tests
 from effortlens.plans import jobs
+from effortlens.plans.flows import significance_tests
+from effortlens.session import materialize
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_equals_the_single_tests(spark, folder):
+def test_report_equals_the_single_tests(spark, folder, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = {(r.test, r.subject): r for r in jobs.run_significance_tests(spark, data_dir).collect()}
-    want = {("anova", r.factor): (r.f_stat, r.p_value) for f in ("wave", "db_number", "rollout_cohort", "user_type")
-            for r in anova(jobs.features(spark, data_dir), f).collect()}
-    for subject, job in [("cost_quintile", jobs.run_spend_quintile_analysis), ("cost_bracket", jobs.run_spend_bracket_analysis),
-                         ("efficiency_population", jobs.run_efficiency_vs_population), ("efficiency_respondents", jobs.run_efficiency_among_respondents)]:
-        r = job(spark, data_dir).first()
-        want["anova", subject] = (r.anova_f, r.anova_p)
-    r = jobs.run_pooled_t_test(spark, data_dir).first()
-    want["pooled_t", "ad_spend"] = (r.t_stat, r.p_value)
-    r = [r for r in jobs.run_rollout_comparison(spark, data_dir).collect() if r.cohort == "refactored_current"]
-    want["pooled_t", "refactored_current vs refactored_legacy"] = (r[0].t_stat, r[0].p_value) if r else (None, None)
-    for r in jobs.run_wave_comparison_study(spark, data_dir).collect():
+    features, ad_spend = materialize(jobs.features(spark, data_dir)), materialize(jobs.ad_spend(spark, data_dir))
+    got = {(r.test, r.subject): r for r in significance_tests(features, ad_spend, str(tmp_path)).main.collect()}
+    joined = materialize(ads.join_ad_spend(features, ad_spend))
+    want = {("anova", f): tests.anova(features, f).select("f_stat", "p_value").first() for f in ("wave", "db_number", "rollout_cohort", "user_type")}
+    for subject, table in [("cost_quintile", ads.spend_quintile_analysis(joined)), ("cost_bracket", ads.spend_bracket_analysis(joined)),
+                           ("efficiency_population", ads.efficiency_vs_population(joined, ad_spend)),
+                           ("efficiency_respondents", ads.efficiency_among_respondents(joined))]:
+        want["anova", subject] = table.select("anova_f", "anova_p").first()
+    want["pooled_t", "ad_spend"] = tests.pooled_t_test(tests.advertiser_flag(features, ad_spend)).select("t_stat", "p_value").first()
+    want["pooled_t", "refactored_current vs refactored_legacy"] = tests.rollout_comparison(features).where(
+        "cohort = 'refactored_current'").select("t_stat", "p_value").first() or (None, None)
+    for r in tests.pairwise_wave_tests(features, jobs.waves(spark, data_dir)).collect():
         want["welch_t", f"{r.wave_a} vs {r.wave_b}"] = (r.t_stat, r.p_value)
     assert set(got) == set(want)
     for key, (statistic, p) in want.items():
