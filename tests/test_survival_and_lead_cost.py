@@ -9,6 +9,7 @@ import pytest
 from effortlens.operators.churn import churn_survival
 from effortlens.plans import jobs
 from effortlens.operators.ad_spend_sql import JOIN_AD_SPEND_SQL
+from compare import duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
