@@ -162,7 +162,7 @@ def in_turn(docs: DataFrame, turns: DataFrame, range_rows: int = 20_000, seed: i
         "d.queue <=> s.source and d.block = s.block and d.place between s.first and s.last")).drop("block", "first", "last", "source")
     along = Window.partitionBy("range", "queue", "pass").orderBy("place")
     # The first place's words are part of both sums.
-    return (placed.repartition("range").withColumn("inside", F.sum("size").over(along))
+    return (placed.repartition(ranges, "range").withColumn("inside", F.sum("size").over(along))
             .withColumn("words_through", F.col("through") + F.col("inside") - F.first("inside").over(along))
             .withColumn("turn", finish_time(F.col("pass"))).select("row_key", "document", "range", "turn")
             .sortWithinPartitions("range", "turn"))
