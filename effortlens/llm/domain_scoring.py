@@ -5,19 +5,19 @@ the same size, share one vocabulary and smoothing.  A text's score is its loss p
 target model minus that under the background model: the lower, the more it
 looks like the target.
 
-Word and pair counts cover the whole corpus and stay distributed tables.  The
-most frequent words and pairs, up to a fixed number, travel to the tasks that
-read texts; the others, none of which is common, are looked up by a join.
+All words and pairs of the corpus count.  Pairs of the very commonest words
+are counted first, and their counts travel to the tasks that read texts.  Every
+other pair is exchanged once, together with the text it stands in: where all
+its occurrences meet, they are counted and priced at the same time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from effortlens.llm.frames import stored
@@ -70,16 +70,16 @@ class WordCounts:
     ``words`` are sorted hashes of the most frequent words.  Word number 0
     stands for all words outside the vocabulary, the word at place i has number
     i + 1, and less frequent words of the vocabulary have higher numbers.
-    ``pairs`` are sorted too.  ``total`` counts all tokens, ``starts`` those
-    before the first of a text, and ``size`` the numbers given to words.
+    ``total`` counts all tokens, ``starts`` those before the first of a text,
+    and ``size`` the numbers given to words.  ``common`` are the numbers of the
+    commonest words, ascending.
     """
     words: np.ndarray
     singles: np.ndarray
     total: np.ndarray
     starts: np.ndarray
     size: int
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    common: np.ndarray
 
     def text_pairs(self, data: np.ndarray, offsets: np.ndarray, rare: RareWords) -> tuple[np.ndarray, np.ndarray]:
         """Text number and pair key (number of the word before, own number) of every token."""
@@ -92,6 +92,12 @@ class WordCounts:
         inside = text[1:] == text[:-1]
         return text[1:][inside], (number[:-1] << 32 | number[1:])[inside]
 
+    def common_cells(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cell of each pair in a square table of the commonest words, and whether both its words are among them."""
+        before, found_before = find(self.common, pairs >> 32)
+        word, found_word = find(self.common, pairs & 0xFFFFFFFF)
+        return before * len(self.common) + word, found_before & found_word
+
     def occurrences(self, number: np.ndarray, rare: RareWords | None = None) -> np.ndarray:
         """Occurrences of words by number."""
         if rare is None or not len(rare.numbers):
@@ -111,24 +117,18 @@ class WordCounts:
         return -np.log((counts * scale + SMOOTHING * share) / (before * scale + SMOOTHING))
 
 
-@dataclass
-class LossModels:
-    """Both models: what every task holds, and tables of the rest.
-
-    ``pairs`` has ``pair``, ``n_target`` and ``n`` of all pairs.  ``rare_words``
-    has ``key``, ``number``, ``n_target`` and ``n`` of the vocabulary's words that
-    tasks don't hold; it is None if they hold all.
-    """
-    counts: WordCounts
-    pairs: DataFrame
-    rare_words: DataFrame | None
+def marked_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Every text once: its ``row`` number, ``doc_id``, ``text`` and whether it is a ``target``."""
+    wanted = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
+    marked = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("target_id"), "left")
+    return stored(marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                                F.col("target_id").isNotNull().alias("target")), "marked-texts")
 
 
 def with_rare_words(texts: DataFrame, words: np.ndarray, rare_words: DataFrame | None) -> DataFrame:
     """Add ``rare``: those of the ``rare_words`` that occur in ``text``; null for none."""
     if rare_words is None:
         return texts.withColumn("rare", F.lit(None).cast(RareWords.TYPE))
-    texts = stored(texts.withColumn("text_row", F.monotonically_increasing_id()), "numbered-texts")
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,19 +141,15 @@ def with_rare_words(texts: DataFrame, words: np.ndarray, rare_words: DataFrame |
                 keys, place = np.unique(token[others], return_inverse=True)
                 cells = np.unique(text[others] * len(keys) + place)
                 yield pa.RecordBatch.from_arrays([pa.array(row[first + cells // max(len(keys), 1)]),
-                                                  pa.array(keys[cells % max(len(keys), 1)])], names=["text_row", "key"])
+                                                  pa.array(keys[cells % max(len(keys), 1)])], names=["row", "key"])
 
-    found = (texts.select("text_row", "text").mapInArrow(not_held, "text_row long, key long").join(rare_words, "key")
-             .groupBy("text_row").agg(F.collect_list(F.struct("key", "number", "n_target", "n")).alias("rare")))
-    return texts.join(found, "text_row", "left").drop("text_row")
+    found = (texts.select("row", "text").mapInArrow(not_held, "row long, key long").join(rare_words, "key")
+             .groupBy("row").agg(F.collect_list(F.struct("key", "number", "n_target", "n")).alias("rare")))
+    return stored(texts.join(found, "row", "left"), "texts-with-rare-words")
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray, RareWords], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Occurrences of every key that ``keys_of`` finds in the whole texts: ``key``, ``n_target`` and ``n``.
-
-    ``texts`` has ``text``, ``target`` and ``rare``.  Target texts come twice:
-    rows marked as ``target`` count for ``n_target``, the others for ``n``.
-    """
+    """Occurrences of every key that ``keys_of`` finds in target texts and in all texts: ``key``, ``n_target`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             target, rare = rows.column(1).to_numpy(zero_copy_only=False), RareWords(rows.column(2))
@@ -162,7 +158,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray, Rare
                 keys, place = np.unique(key, return_inverse=True)
                 wanted = np.bincount(place, target[first + text], len(keys)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(wanted), pa.array(np.bincount(place, minlength=len(keys)) - wanted)],
+                    [pa.array(keys), pa.array(wanted), pa.array(np.bincount(place, minlength=len(keys)))],
                     names=["key", "n_target", "n"])
 
     return (texts.select("text", "target", "rare").mapInArrow(count, "key long, n_target long, n long")
@@ -189,18 +185,8 @@ def numbered(words: DataFrame, rows: int, first: int, block_rows: int = 100_000)
     return words.withColumn("block", block).withColumn("number", place * blocks + F.col("block") + first).drop("block")
 
 
-def fit_models(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 20, frequent: int = 1 << 20) -> LossModels:
-    """Fit both models: counts cover every document; ``target_ids`` (``doc_id``) names the target texts.
-
-    The vocabulary holds all words found twice or more in target texts.
-    Tasks hold up to ``frequent_words`` words and ``frequent`` pairs; these
-    bounds don't change any loss.  Without target texts all words count as one
-    and all scores are 0.
-    """
-    wanted = docs.select("doc_id", "text").join(target_ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    wanted = stored(wanted.select("text"), "target-texts")
-    texts = docs.select("text", F.lit(False).alias("target")).unionAll(wanted.select("text", F.lit(True)))
-
+def count_words(texts: DataFrame, frequent_words: int, common_words: int) -> tuple[WordCounts, DataFrame | None]:
+    """Word counts that every task holds, and a table of the vocabulary's other words, None if there are none."""
     words = stored(count_keys(with_rare_words(texts, np.zeros(0, np.int64), None),
                               lambda data, offsets, rare: tokens(data, offsets)), "word-counts")
     vocabulary = words.where((F.col("n_target") > 1) & (F.col("key") != START))
@@ -217,88 +203,105 @@ def fit_models(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 <
 
     total, (n_rare, rare_total) = totals(words)[1], totals(vocabulary.where(~held))
     rare_words = stored(numbered(vocabulary.where(~held), n_rare, len(keys) + 1), "rare-words") if n_rare else None
-    others = total - rare_total - singles.sum(axis=1, keepdims=True)
-    counts = WordCounts(keys, np.hstack([others, singles]), total, singles[:, keys == START], len(keys) + 1 + n_rare,
-                        np.zeros(0, np.int64), np.zeros((2, 0)))
-
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    pairs = stored(count_keys(with_rare_words(texts, keys, rare_words),
-                              lambda data, offsets, rare: shared.value.text_pairs(data, offsets, rare))
-                   .withColumnRenamed("key", "pair"), "pair-counts")
-    of_held = pairs.where((F.shiftright("pair", 32) <= len(keys)) & (F.col("pair").bitwiseAND(0xFFFFFFFF) <= len(keys)))
-    common = of_held.where(most_frequent(of_held, frequent)).toPandas().sort_values("pair")
-    counts = replace(counts, pairs=common["pair"].to_numpy(np.int64), pair_counts=common[["n_target", "n"]].to_numpy(np.float64).T)
-    return LossModels(counts, pairs, rare_words)
+    singles = np.hstack([total - rare_total - singles.sum(axis=1, keepdims=True), singles])
+    common = np.sort(np.argsort(-singles[1], kind="stable")[:common_words])
+    return WordCounts(keys, singles, total, singles[:, 1:][:, keys == START], len(keys) + 1 + n_rare, common), rare_words
 
 
-def score_documents(docs: DataFrame, models: LossModels) -> DataFrame:
+def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 20, common_words: int = 512) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
+    ``target_ids`` (``doc_id``) names the target texts among ``docs``; ids that
+    are null, repeated or not in ``docs`` add nothing.  The vocabulary holds all
+    words found twice or more in target texts.  Without target texts all words
+    count as one and all scores are 0.
+
     Null and empty texts have no tokens and losses and score of 0.  Repeated
-    rows are scored alike.  Other input columns are ignored.
+    rows count as often as they occur and are scored alike.  Other input
+    columns are ignored; an empty table gives no rows.
+
+    Tasks hold the counts of up to ``frequent_words`` words and of all pairs of
+    the ``common_words`` commonest ones; these bounds don't change any loss.  No
+    other pair makes up more than 1 / ``common_words`` of all tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models.counts)
-    # Tasks that price the other pairs know the occurrences of frequent words only.
-    singles = [] if models.rare_words is None else ["before_target", "before_n", "word_target", "word_n"]
+    spark = docs.sparkSession
+    texts = marked_texts(docs, target_ids)
+    counts, rare_words = count_words(texts, frequent_words, common_words)
+    texts = with_rare_words(texts, counts.words, rare_words)
+    held_counts = spark.sparkContext.broadcast(counts)
+
+    def common_pairs(data: np.ndarray, offsets: np.ndarray, rare: RareWords) -> tuple[np.ndarray, np.ndarray]:
+        text, pair = held_counts.value.text_pairs(data, offsets, rare)
+        cell, common = held_counts.value.common_cells(pair)
+        return text[common], cell[common]
+
+    counted = count_keys(texts, common_pairs).toPandas()
+    table = np.zeros((2, len(counts.common) ** 2))
+    table[:, counted["key"].to_numpy(np.int64)] = counted[["n_target", "n"]].to_numpy(np.float64).T
+    held_pairs = spark.sparkContext.broadcast(table)
+    # Tasks that price the other pairs hold the occurrences of frequent words only.
+    singles = [] if rare_words is None else ["before_target", "before_n", "word_target", "word_n"]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    text_type = f"struct<doc_id: {id_type}, n_tokens: long, target: double, background: double>"
+    names = ["row", "pair", "times", "target_times", *singles, "whole"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Losses over frequent pairs, and the other pairs with the times they occur."""
-        model, row = shared.value, TaskContext.get().partitionId() << 33
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A record ``whole`` per text with its losses over common pairs, and one for each of its other pairs.
+
+        The pair key of a text's own record is negative and occurs once.
+        """
+        model = held_counts.value
         for rows in batches:
-            count, loss = np.zeros(len(rows), np.int64), np.zeros((2, len(rows)))
-            owners, others, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            rare_words = RareWords(rows.column(2))
-            for first, data, offsets in text_slices(rows.column(1)):
-                text, pair = model.text_pairs(data, offsets, rare_words)
-                here = slice(first, first + len(offsets) - 1)
-                count[here] = np.bincount(text, minlength=len(offsets) - 1)
-                pairs, place = np.unique(pair, return_inverse=True)
-                at, found = find(model.pairs, pairs)
-                each = np.zeros((2, len(pairs)))
-                each[:, found] = model.losses(model.pair_counts[:, at[found]], model.occurrences(pairs[found] >> 32),
-                                              model.occurrences(pairs[found] & 0xFFFFFFFF))
-                for k in range(2):
-                    loss[k, here] = np.bincount(text, each[k, place], len(offsets) - 1)
-                rare = ~found[place]
-                cells, n = np.unique(text[rare] * len(pairs) + place[rare], return_counts=True)
-                owners.append(first + cells // max(len(pairs), 1))
-                others.append(pairs[cells % max(len(pairs), 1)])
-                times.append(n)
-            ends = np.append(0, np.bincount(np.concatenate(owners), minlength=len(rows)).cumsum()).astype(np.int32)
-            pair = np.concatenate(others)
-            fields = [pair, np.concatenate(times)]
-            if singles:
-                fields += [*model.occurrences(pair >> 32, rare_words), *model.occurrences(pair & 0xFFFFFFFF, rare_words)]
-            rest = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["pair", "times", *singles])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(rows))), rows.column(0), pa.array(count), pa.array(loss[0]),
-                 pa.array(loss[1]), pa.ListArray.from_arrays(ends, rest)],
-                names=["row", "doc_id", "n_tokens", "target", "background", "rest"])
-            row += len(rows)
+            row, target = rows.column(0).to_numpy(), rows.column(3).to_numpy(zero_copy_only=False)
+            rare_words_here = RareWords(rows.column(4))
+            for first, data, offsets in text_slices(rows.column(2)):
+                n = len(offsets) - 1
+                text, pair = model.text_pairs(data, offsets, rare_words_here)
+                cell, common = model.common_cells(pair)
+                cells, place = np.unique(cell[common], return_inverse=True)
+                each = model.losses(held_pairs.value[:, cells], model.occurrences(model.common[cells // len(model.common)]),
+                                    model.occurrences(model.common[cells % len(model.common)]))
+                loss = [np.bincount(text[common], side[place], n).astype(np.float64) for side in each]
+                here = row[first:first + n]
+                own = pa.StructArray.from_arrays(
+                    [rows.column(1).slice(first, n), pa.array(np.bincount(text, minlength=n)), *map(pa.array, loss)],
+                    ["doc_id", "n_tokens", "target", "background"])
+                nothing = pa.array(np.zeros(n, np.int64))
+                no_singles = [pa.array(np.zeros(n))] * len(singles)
+                yield pa.RecordBatch.from_arrays([pa.array(here), pa.array(-1 - here), nothing, nothing, *no_singles, own], names)
+
+                keys, place = np.unique(pair[~common], return_inverse=True)
+                seen, times = np.unique(text[~common] * len(keys) + place, return_counts=True)
+                owner, key = first + seen // max(len(keys), 1), keys[seen % max(len(keys), 1)]
+                of_words = [*model.occurrences(key >> 32, rare_words_here),
+                            *model.occurrences(key & 0xFFFFFFFF, rare_words_here)] if singles else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[owner]), pa.array(key), pa.array(times), pa.array(times * target[owner]),
+                     *map(pa.array, of_words), pa.nulls(len(key), own.type)], names)
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Loss of every pair of a text, as often as it stands there."""
+        model = held_counts.value
         for rows in batches:
-            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:])
+            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:-1])
+            number = np.maximum(pair, 0)
             before, word = ((np.stack(of_words[:2]), np.stack(of_words[2:])) if singles else
-                            (shared.value.occurrences(pair >> 32), shared.value.occurrences(pair & 0xFFFFFFFF)))
-            loss = (shared.value.losses(np.stack([n_target, n]), before, word) * times).astype(np.float32)  # half the bytes to exchange
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1])],
-                                             names=["row", "rest_target", "rest_background"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    rest_type = ", ".join(["pair: long", "times: long", *[f"{c}: double" for c in singles]])
-    scored = stored(with_rare_words(docs.select("doc_id", "text"), models.counts.words, models.rare_words)
-                    .select("doc_id", "text", "rare").mapInArrow(
-        score, f"row long, doc_id {id_type}, n_tokens long, target double, background double, "
-               f"rest array<struct<{rest_type}>>"), "partial-losses")
-    rest = (scored.select("row", F.explode("rest").alias("r")).select("row", "r.*").join(models.pairs, "pair", "left")
-            .select("row", "pair", "times", F.coalesce("n_target", F.lit(0)), F.coalesce("n", F.lit(0)), *singles)
-            .mapInArrow(price, "row long, rest_target float, rest_background float")
-            .groupBy("row").agg(F.sum("rest_target").alias("rest_target"), F.sum("rest_background").alias("rest_background")))
-
-    def per_token(name: str):
-        return (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0.0))) / F.greatest("n_tokens", F.lit(1))
-
-    return (scored.drop("rest").join(rest, "row", "left")
-            .select("doc_id", "n_tokens", per_token("target").alias("target_loss"), per_token("background").alias("background_loss"))
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+                            (model.occurrences(number >> 32), model.occurrences(number & 0xFFFFFFFF)))
+            loss = model.losses(np.stack([n_target, n]), before, word) * times
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1]), rows.column(len(names))],
+                                             ["row", "target", "background", "whole"])
+
+    single_types = "".join(f"{c} double, " for c in singles)
+    pairs = texts.select("row", "doc_id", "text", "target", "rare").mapInArrow(
+        read, f"row long, pair long, times long, target_times long, {single_types}whole {text_type}")
+    everywhere = Window.partitionBy("pair")
+    priced = (pairs.select("row", "pair", "times", F.sum("target_times").over(everywhere).alias("n_target"),
+                           F.sum("times").over(everywhere).alias("n"), *singles, "whole")
+              .mapInArrow(price, f"row long, target double, background double, whole {text_type}"))
+
+    def per_token(name: str) -> Column:
+        return ((F.sum(name) + F.sum(f"whole.{name}")) / F.greatest(F.max("whole.n_tokens"), F.lit(1))).alias(f"{name}_loss")
+
+    return (priced.groupBy("row").agg(F.max("whole.doc_id").alias("doc_id"), F.max("whole.n_tokens").alias("n_tokens"),
+                                      per_token("target"), per_token("background"))
+            .drop("row").withColumn("score", F.col("target_loss") - F.col("background_loss")))

@@ -98,8 +98,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document looks like those labelled as good, by cross-entropy difference."""
     docs = table(spark, data_dir, "documents")
-    models = domain_scoring.fit_models(docs, table(spark, data_dir, "labels").where("quality = 1"))
-    return domain_scoring.score_documents(docs, models)
+    return domain_scoring.score_documents(docs, table(spark, data_dir, "labels").where("quality = 1"))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,15 +110,17 @@ def test_accuracies_are_recovered_from_planted_votes():
 
 def test_target_like_texts_get_lower_scores(documents, odd_documents):
     docs = documents([sentences((ENGLISH, GERMAN)[i % 2], i) for i in range(60)])
-    models = domain_scoring.fit_models(docs, docs.where("doc_id % 2 = 0 and doc_id < 40").select("doc_id"))
-    got = domain_scoring.score_documents(docs.where("doc_id >= 40"), models).collect()
-    assert all((r["score"] < 0) == (r["doc_id"] % 2 == 0) for r in got)
+    got = domain_scoring.score_documents(docs, docs.where("doc_id % 2 = 0 and doc_id < 40").select("doc_id")).collect()
+    assert len(got) == 60 and all((r["score"] < 0) == (r["doc_id"] % 2 == 0) for r in got if r["doc_id"] >= 40)
     assert all(r["score"] == pytest.approx(r["target_loss"] - r["background_loss"], abs=1e-6) for r in got)
-    odd = domain_scoring.score_documents(odd_documents, models).collect()
+
+
+def test_scores_of_odd_rows(odd_documents):
+    ids = odd_documents.select("doc_id")
+    odd = domain_scoring.score_documents(odd_documents, ids.union(ids)).collect()
     assert len(odd) == 9 and {r["n_tokens"] for r in odd if r["doc_id"] in (1, 2)} == {0}
-    assert domain_scoring.score_documents(odd_documents.limit(0), models).count() == 0
-    untaught = domain_scoring.fit_models(odd_documents, odd_documents.select("doc_id").limit(0))
-    assert {r["score"] for r in domain_scoring.score_documents(odd_documents, untaught).collect()} == {0.0}
+    assert domain_scoring.score_documents(odd_documents.limit(0), ids).count() == 0
+    assert {r["score"] for r in domain_scoring.score_documents(odd_documents, ids.limit(0)).collect()} == {0.0}
 
 
 def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents):
@@ -138,9 +140,10 @@ def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents)
         return sum(-math.log((scale * pairs[v, w] + 50 * (scale * singles[w] + 1) / (total + size)) / (scale * singles[v] + 50))
                    for v, w in zip(text, text[1:])) / max(len(text) - 1, 1)
 
-    for frequent_words, frequent in ((1000, 0), (1000, 3), (1000, 1000), (0, 1000), (2, 3)):
-        models = domain_scoring.fit_models(docs, docs.where("doc_id in (0, 2, 4)").select("doc_id"), frequent_words, frequent)
-        for r in domain_scoring.score_documents(docs, models).collect():
+    for frequent_words, common_words in ((1000, 0), (1000, 2), (1000, 1000), (0, 1000), (2, 3)):
+        got = domain_scoring.score_documents(docs, docs.where("doc_id in (0, 2, 4)").select("doc_id"), frequent_words, common_words)
+        assert got.count() == len(texts)
+        for r in got.collect():
             text = words[r["doc_id"]]
             assert r["target_loss"] == pytest.approx(plain_loss(text, target))
             assert r["background_loss"] == pytest.approx(plain_loss(text, range(len(texts))))
@@ -157,8 +160,9 @@ def test_pages_told_apart_by_query_are_no_aliases(spark):
 
 def test_every_target_text_counts(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
-    models = domain_scoring.fit_models(docs, docs.select("doc_id"))
-    assert models.counts.total.tolist() == [[180_000], [180_000]]
+    texts = domain_scoring.marked_texts(docs, docs.select("doc_id"))
+    counts, _ = domain_scoring.count_words(texts, frequent_words=10, common_words=10)
+    assert counts.total.tolist() == [[180_000], [180_000]]
 
 
 def test_blocks_reach_aliases_and_allow_goes_first(spark):
