@@ -119,7 +119,7 @@ class WordCounts:
 
 def marked_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Every text once: its ``row`` number, ``doc_id``, ``text`` and whether it is a ``target``."""
-    wanted = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
+    wanted = target_ids.select(F.col("doc_id").alias("target_id")).distinct().hint("shuffle_hash")
     marked = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("target_id"), "left")
     return stored(marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
                                 F.col("target_id").isNotNull().alias("target")), "marked-texts")
