@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,22 +82,32 @@ class WordCounts:
     size: int
     common: np.ndarray
 
+    @cached_property
+    def common_place(self) -> np.ndarray:
+        """Place of each word number among the commonest words, -1 for the others and for the number after the last."""
+        place = np.full(len(self.words) + 2, -1, np.int64)
+        place[self.common] = np.arange(len(self.common))
+        return place
+
     def text_pairs(self, data: np.ndarray, offsets: np.ndarray, rare: RareWords) -> tuple[np.ndarray, np.ndarray]:
         """Text number and pair key (number of the word before, own number) of every token."""
         text, token = tokens(data, offsets)
-        place, known = find(self.words, token)
+        different, use = np.unique(token, return_inverse=True)  # neighbours in order are found several times as fast
+        place, known = find(self.words, different)
         number = np.where(known, place + 1, 0)
         if len(rare.keys):
-            place, known = find(rare.keys, token)
+            place, known = find(rare.keys, different)
             number[known] = rare.key_numbers[place[known]]
+        number = number[use]
         inside = text[1:] == text[:-1]
         return text[1:][inside], (number[:-1] << 32 | number[1:])[inside]
 
     def common_cells(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cell of each pair in a square table of the commonest words, and whether both its words are among them."""
-        before, found_before = find(self.common, pairs >> 32)
-        word, found_word = find(self.common, pairs & 0xFFFFFFFF)
-        return before * len(self.common) + word, found_before & found_word
+        last = len(self.common_place) - 1  # stands for all higher numbers, none of them common
+        before = self.common_place[np.minimum(pairs >> 32, last)]
+        word = self.common_place[np.minimum(pairs & 0xFFFFFFFF, last)]
+        return before * len(self.common) + word, (before >= 0) & (word >= 0)
 
     def occurrences(self, number: np.ndarray, rare: RareWords | None = None) -> np.ndarray:
         """Occurrences of words by number."""
