@@ -219,7 +219,7 @@ def count_words(texts: DataFrame, frequent_words: int, common_words: int) -> tup
     return WordCounts(keys, singles, total, singles[:, 1:][:, keys == START], len(keys) + 1 + n_rare, common), rare_words
 
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 20, common_words: int = 512) -> DataFrame:
+def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 20, common_words: int = 2048) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
     ``target_ids`` (``doc_id``) names the target texts among ``docs``; ids that
@@ -252,67 +252,66 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int
     held_pairs = spark.sparkContext.broadcast(table)
     # Tasks that price the other pairs hold the occurrences of frequent words only.
     singles = [] if rare_words is None else ["before_target", "before_n", "word_target", "word_n"]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    text_type = f"struct<doc_id: {id_type}, n_tokens: long, target: double, background: double>"
-    names = ["row", "pair", "times", "target_times", *singles, "whole"]
+    names = ["row", "pair", "times", "target_times", *singles, "target", "background"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A record ``whole`` per text with its losses over common pairs, and one for each of its other pairs.
+        """One record per text with its losses over common pairs, and one for each of its other pairs.
 
-        The pair key of a text's own record is negative and occurs once.
+        The pair key of a text's first record is negative and occurs once.
         """
         model = held_counts.value
         for rows in batches:
-            row, target = rows.column(0).to_numpy(), rows.column(3).to_numpy(zero_copy_only=False)
-            rare_words_here = RareWords(rows.column(4))
-            for first, data, offsets in text_slices(rows.column(2)):
+            row, target = rows.column(0).to_numpy(), rows.column(2).to_numpy(zero_copy_only=False)
+            rare_words_here = RareWords(rows.column(3))
+            for first, data, offsets in text_slices(rows.column(1)):
                 n = len(offsets) - 1
                 text, pair = model.text_pairs(data, offsets, rare_words_here)
                 cell, common = model.common_cells(pair)
                 cells, place = np.unique(cell[common], return_inverse=True)
                 each = model.losses(held_pairs.value[:, cells], model.occurrences(model.common[cells // len(model.common)]),
                                     model.occurrences(model.common[cells % len(model.common)]))
-                loss = [np.bincount(text[common], side[place], n).astype(np.float64) for side in each]
+                loss = [np.bincount(text[common], side[place], n).astype(np.float32) for side in each]
                 here = row[first:first + n]
-                own = pa.StructArray.from_arrays(
-                    [rows.column(1).slice(first, n), pa.array(np.bincount(text, minlength=n)), *map(pa.array, loss)],
-                    ["doc_id", "n_tokens", "target", "background"])
-                nothing = pa.array(np.zeros(n, np.int64))
-                no_singles = [pa.array(np.zeros(n))] * len(singles)
-                yield pa.RecordBatch.from_arrays([pa.array(here), pa.array(-1 - here), nothing, nothing, *no_singles, own], names)
+                fields = [here, -1 - here, np.bincount(text[common], minlength=n), np.zeros(n, np.int64),
+                          *[np.zeros(n)] * len(singles), *loss]
+                yield pa.RecordBatch.from_arrays([pa.array(f) for f in fields], names)
 
                 keys, place = np.unique(pair[~common], return_inverse=True)
                 seen, times = np.unique(text[~common] * len(keys) + place, return_counts=True)
                 owner, key = first + seen // max(len(keys), 1), keys[seen % max(len(keys), 1)]
                 of_words = [*model.occurrences(key >> 32, rare_words_here),
                             *model.occurrences(key & 0xFFFFFFFF, rare_words_here)] if singles else []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[owner]), pa.array(key), pa.array(times), pa.array(times * target[owner]),
-                     *map(pa.array, of_words), pa.nulls(len(key), own.type)], names)
+                fields = [row[owner], key, times, times * target[owner], *of_words, *[np.zeros(len(key), np.float32)] * 2]
+                yield pa.RecordBatch.from_arrays([pa.array(f) for f in fields], names)
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Loss of every pair of a text, as often as it stands there."""
+        """Add the loss of every pair that has none yet, as often as it stands in the text."""
         model = held_counts.value
         for rows in batches:
-            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:-1])
+            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:-2])
             number = np.maximum(pair, 0)
             before, word = ((np.stack(of_words[:2]), np.stack(of_words[2:])) if singles else
                             (model.occurrences(number >> 32), model.occurrences(number & 0xFFFFFFFF)))
             loss = model.losses(np.stack([n_target, n]), before, word) * times
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(loss[0]), pa.array(loss[1]), rows.column(len(names))],
-                                             ["row", "target", "background", "whole"])
+            # Rounded, half the bytes are exchanged.
+            sides = [np.where(pair < 0, rows.column(name).to_numpy(), side).astype(np.float32)
+                     for name, side in zip(("target", "background"), loss)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), *map(pa.array, sides)],
+                                             ["row", "times", "target", "background"])
 
     single_types = "".join(f"{c} double, " for c in singles)
-    pairs = texts.select("row", "doc_id", "text", "target", "rare").mapInArrow(
-        read, f"row long, pair long, times long, target_times long, {single_types}whole {text_type}")
+    pairs = texts.select("row", "text", "target", "rare").mapInArrow(
+        read, f"row long, pair long, times long, target_times long, {single_types}target float, background float")
     everywhere = Window.partitionBy("pair")
     priced = (pairs.select("row", "pair", "times", F.sum("target_times").over(everywhere).alias("n_target"),
-                           F.sum("times").over(everywhere).alias("n"), *singles, "whole")
-              .mapInArrow(price, f"row long, target double, background double, whole {text_type}"))
+                           F.sum("times").over(everywhere).alias("n"), *singles, "target", "background")
+              .mapInArrow(price, "row long, times long, target float, background float"))
+    losses = priced.groupBy("row").agg(F.sum("times").alias("n_tokens"), F.sum("target").alias("target_sum"),
+                                       F.sum("background").alias("background_sum"))
 
-    def per_token(name: str) -> Column:
-        return ((F.sum(name) + F.sum(f"whole.{name}")) / F.greatest(F.max("whole.n_tokens"), F.lit(1))).alias(f"{name}_loss")
+    def per_token(side: str) -> Column:
+        return (F.col(f"{side}_sum") / F.greatest("n_tokens", F.lit(1))).alias(f"{side}_loss")
 
-    return (priced.groupBy("row").agg(F.max("whole.doc_id").alias("doc_id"), F.max("whole.n_tokens").alias("n_tokens"),
-                                      per_token("target"), per_token("background"))
-            .drop("row").withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    return (texts.select("row", "doc_id").join(losses, "row")
+            .select("doc_id", "n_tokens", per_token("target"), per_token("background"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
