@@ -461,6 +461,12 @@ def run_churn_category_model(spark, data_dir):
     return churn_category_model(labelled_once(spark, data_dir))
 
 
+def run_score_regression(spark, data_dir):
+    """Terms of the regression of effort score on account traits, with errors clustered by site."""
+    from effortlens.operators.score_regression import score_regression
+    return score_regression(features(spark, data_dir))
+
+
 def run_churn_risk_sites(spark, data_dir):
     """Sites not yet due to cancel with their probability of churn, written beside the saved model."""
     from effortlens.operators.churn_risk import churn_risk_sites
