@@ -134,6 +134,19 @@ def test_forest_shap_equals_brute_force():
         assert base + phi[row].sum() == pytest.approx(pred[row])
 
 
+def test_leaves_are_looked_up_in_few_groups():
+    rng = np.random.default_rng(8)
+    trees = [random_tree(rng, 6, 4) for _ in range(5)]
+    x = rng.random((50, 4))
+    single, grouped = ([modeling.leaf_tables(t, 4, cells) for t in trees] for cells in (1, 2048))
+    leaves = sum(int((t.left < 0).sum()) for t in trees)
+    assert sum(len(t.groups) for t in single) == leaves
+    assert sum(len(t.groups) for t in grouped) <= leaves / 8
+    assert all(len(table) <= 2048 for t in grouped for _, table in t.groups)
+    for a, b in zip(modeling.forest_shap(single, x), modeling.forest_shap(grouped, x)):
+        assert np.allclose(a, b, atol=1e-12)
+
+
 def test_forest_quality_importance_and_shap_law(spark):
     rng = np.random.default_rng(9)
     n = 1500
