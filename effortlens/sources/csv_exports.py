@@ -7,6 +7,8 @@ differently and may carry title lines above the headings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,19 @@ AD_HEADINGS = {
 }
 
 
+def record_width(spark: SparkSession, path: str, headings: Sequence[str], most: int) -> int:
+    """Number of columns up to which records are read: those of the widest heading line, but ``most`` at most.
+
+    Records with fewer columns than asked for take several times as long to read.
+    Where a file's headings don't stand in one line, ``most`` columns are read.
+    """
+    holds_all = reduce(and_, [F.contains("value", F.lit(h)) for h in headings])
+    widths = (spark.read.option("recursiveFileLookup", True).text(path).groupBy(F.col("_metadata.file_path").alias("file"))
+              .agg(F.max(F.when(holds_all, F.regexp_count("value", F.lit(",")) + 1)).alias("width")))
+    unknown, widest = widths.agg(F.count_if(F.col("width").isNull()), F.max("width")).first()
+    return most if unknown or widest is None else min(most, widest)
+
+
 def read_headed_files(spark: SparkSession, path: str, headings: Sequence[str], width: int = 100) -> DataFrame:
     """The records below the headings of every CSV file in ``path``, as text columns named by heading.
 
@@ -42,23 +57,26 @@ def read_headed_files(spark: SparkSession, path: str, headings: Sequence[str], w
     headings among its first ``width`` columns raises ``ValueError``.  One
     task reads a whole file, as line breaks inside values forbid cutting it.
     """
-    cells = [f"c{i}" for i in range(width)]
+    cells = [f"c{i}" for i in range(record_width(spark, path, headings, width))]
     # A marker that no text holds stands for null, so that quoted empty text stays empty.
     files = (spark.read.schema(", ".join(f"{c} string" for c in cells))
              .options(multiLine=True, quote='"', escape='"', nullValue="\0null", recursiveFileLookup=True).csv(path))
     # Within a file the numbers rise from record to record.
     records = write_parquet(
         files.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
-                     F.array(*cells).alias("cells")), work_dir(spark, "csv-records"))
-    is_heading = F.size(F.array_intersect("cells", F.array(*[F.lit(h) for h in headings]))) == len(headings)
+                     *cells), work_dir(spark, "csv-records"))
+    # Most records fail at the first heading.
+    is_heading = reduce(and_, [F.coalesce(F.array_contains(F.array(*cells), h), F.lit(False)) for h in headings])
     heads = write_parquet(records.groupBy("file").agg(
-        F.min(F.when(is_heading, F.struct("line", "cells"))).alias("head")), work_dir(spark, "csv-headings"))
+        F.min(F.when(is_heading, F.struct("line", F.array(*cells).alias("cells")))).alias("head")), work_dir(spark, "csv-headings"))
     unreadable = heads.where("head is null").first()
     if unreadable:
         raise ValueError(f"{unreadable['file']} lacks one of the headings {list(headings)}")
-    places = heads.select("file", F.col("head.line").alias("head_line"), F.col("head.cells").alias("names"))
+    # Places are looked up once a file: typing a value may refer to it dozens of times.
+    places = heads.select("file", F.col("head.line").alias("head_line"), *[
+        (F.array_position("head.cells", h) - 1).cast("int").alias(f"p{i}") for i, h in enumerate(headings)])
     below = records.join(places, "file").where("line > head_line")
-    return below.select(*[F.get("cells", (F.array_position("names", h) - 1).cast("int")).alias(h) for h in headings])
+    return below.select(*[F.get(F.array(*cells), F.col(f"p{i}")).alias(h) for i, h in enumerate(headings)])
 
 
 def typed(name: str, type_name: str) -> Column:

@@ -42,3 +42,16 @@ def test_answers_of_the_wrong_type_are_refused(spark, tmp_path):
     (tmp_path / "answers.csv").write_text(",".join(values) + "\n" + ",".join(values.values()) + "\n")
     with pytest.raises(Exception, match="column seats holds no bigint: many"):
         csv_exports.read_response_csv(spark, str(tmp_path))
+
+
+def test_records_are_read_as_wide_as_their_headings(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Report\n"x","a","b"\n1,2,3\n')
+    (tmp_path / "b.csv").write_text("b,a\n4,5\n")
+    path = str(tmp_path)
+    assert csv_exports.record_width(spark, path, ["a", "b"], 100) == 3
+    assert csv_exports.record_width(spark, path, ["a", "b"], 2) == 2
+    assert sorted(map(tuple, csv_exports.read_headed_files(spark, path, ["a", "b"]).collect())) == [("2", "3"), ("5", "4")]
+    # A line break inside another heading parts the headings of this file.
+    (tmp_path / "c.csv").write_text('a,"y\nz",b\n6,7,8\n')
+    assert csv_exports.record_width(spark, path, ["a", "b"], 100) == 100
+    assert csv_exports.read_headed_files(spark, path, ["a", "b"]).count() == 3
