@@ -147,6 +147,20 @@ def test_leaves_are_looked_up_in_few_groups():
         assert np.allclose(a, b, atol=1e-12)
 
 
+def test_forest_trains_on_few_large_partitions(spark, monkeypatch):
+    trained = []
+
+    class Recorder:
+        def fit(self, rows):
+            trained.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(modeling, "forest_pipeline", lambda *_: Recorder())
+    for rows_per_partition in (250_000, 50):
+        monkeypatch.setattr(modeling, "ROWS_PER_PARTITION", rows_per_partition)
+        modeling.fit_forest(spark.range(0, 1000, 1, 60))
+    assert trained == [spark.sparkContext.defaultParallelism, 20]
+
+
 def test_forest_quality_importance_and_shap_law(spark):
     rng = np.random.default_rng(9)
     n = 1500
