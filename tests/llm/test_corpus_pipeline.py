@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from effortlens.session import apply_settings
 
 WORDS = ("the of and to in a is that for it as was with be by on not he this are or his from at which but have an had "
          "they you were their one all we can her has there been if more when will would who so no river house letter "
@@ -32,3 +36,13 @@ def test_good_documents_are_packed_and_copies_and_bad_ones_go(spark, tmp_path):
         parts.sort()
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
         assert sum(n for _, n in parts) <= 1024
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for rows in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([rows.nbytes])], ["bytes"])
+
+    apply_settings(spark)
+    texts = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("x"), F.lit(4000)).alias("text"))
+    assert texts.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] < 5 << 20
