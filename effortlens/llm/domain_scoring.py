@@ -28,6 +28,8 @@ from effortlens.llm.text_arrays import TOKEN_CLASSES, runs, text_slices
 START = 0
 # How many occurrences the less specific estimate weighs in a more specific one.
 SMOOTHING = 50.0
+# Each different word and pair is looked up once per slice of texts.
+SLICE_BYTES = 1 << 21
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +148,7 @@ def with_rare_words(texts: DataFrame, words: np.ndarray, rare_words: DataFrame |
         """Every word of a text that tasks don't hold, once."""
         for rows in batches:
             row = rows.column(0).to_numpy()
-            for first, data, offsets in text_slices(rows.column(1)):
+            for first, data, offsets in text_slices(rows.column(1), SLICE_BYTES):
                 text, token = tokens(data, offsets)
                 others = ~find(shared.value, token)[1]
                 keys, place = np.unique(token[others], return_inverse=True)
@@ -164,7 +166,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray, Rare
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             target, rare = rows.column(1).to_numpy(zero_copy_only=False), RareWords(rows.column(2))
-            for first, data, offsets in text_slices(rows.column(0)):
+            for first, data, offsets in text_slices(rows.column(0), SLICE_BYTES):
                 text, key = keys_of(data, offsets, rare)
                 keys, place = np.unique(key, return_inverse=True)
                 wanted = np.bincount(place, target[first + text], len(keys)).astype(np.int64)
@@ -263,7 +265,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int
         for rows in batches:
             row, target = rows.column(0).to_numpy(), rows.column(2).to_numpy(zero_copy_only=False)
             rare_words_here = RareWords(rows.column(3))
-            for first, data, offsets in text_slices(rows.column(1)):
+            for first, data, offsets in text_slices(rows.column(1), SLICE_BYTES):
                 n = len(offsets) - 1
                 text, pair = model.text_pairs(data, offsets, rare_words_here)
                 cell, common = model.common_cells(pair)

@@ -90,6 +90,22 @@ class SequencePacker:
         self.waiting_tokens = sum(len(piece[2]) for piece in self.waiting)
 
 
+def bounded_parts(pieces: Iterator[tuple], max_tokens: int = 1 << 18) -> Iterator[list[tuple]]:
+    """Gather placed pieces into lists that end once they hold ``max_tokens`` token ids.
+
+    Every list becomes one batch, of which both sides of the pipe to Python hold copies.
+    """
+    part, tokens = [], 0
+    for piece in pieces:
+        part.append(piece)
+        tokens += len(piece[2])
+        if tokens >= max_tokens:
+            yield part
+            part, tokens = [], 0
+    if part:
+        yield part
+
+
 def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, linear: float = 1.0,
                    quadratic: float = 1 / 1024, end_token: int = 0, window: int = 512,
                    special_tokens: dict[str, int] | None = None) -> DataFrame:
@@ -120,27 +136,23 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024, linear: fl
         encoder = tokenizer(shared.value, special)
         packer = SequencePacker(length, linear, quadratic, window)
         base = TaskContext.get().partitionId() << 33
-        out: list[tuple] = []
+        id_arrow = None
 
-        def batch(id_arrow: pa.DataType) -> pa.RecordBatch:
-            documents, starts, ids, sequences, offsets = zip(*out)
+        def pieces() -> Iterator[tuple]:
+            nonlocal id_arrow
+            for rows in batches:
+                id_arrow = rows.schema.field(0).type
+                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+                    ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + [end_token], "<u4")
+                    yield from packer.add((doc_id, len(ids)), ids)
+            yield from packer.finish()
+
+        for part in bounded_parts(pieces()):
+            documents, starts, ids, sequences, offsets = zip(*part)
             arrays = [pa.array([d[0] for d in documents], id_arrow), pa.array(starts, pa.int64()),
                       pa.array([i.tobytes() for i in ids], pa.binary()), pa.array([len(i) for i in ids], pa.int64()),
                       pa.array([d[1] for d in documents], pa.int64()),
                       pa.array([base + s for s in sequences], pa.int64()), pa.array(offsets, pa.int64())]
-            out.clear()
-            return pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-        id_arrow = None
-        for rows in batches:
-            id_arrow = rows.schema.field(0).type
-            for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + [end_token], "<u4")
-                out.extend(packer.add((doc_id, len(ids)), ids))
-                if len(out) >= 4096:
-                    yield batch(id_arrow)
-        out.extend(packer.finish())
-        if out:
-            yield batch(id_arrow)
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(pack, schema)

@@ -44,7 +44,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(factors), np.multiply.accumulate(inverses)
 
 
-def text_slices(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into slices of about ``max_bytes``: first row, bytes, row offsets.
 
     A null text counts as empty.  A slice holds at least one whole text, so
@@ -79,7 +79,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np
     starts, ends = bounds[:-1], bounds[1:]
     real = kind[starts] > 0
     starts, ends = starts[real], ends[real]
-    powers, inverses = _powers(1 << max(21, int(len(data)).bit_length()))
+    powers, inverses = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])

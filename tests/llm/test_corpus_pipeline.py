@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from effortlens.llm.packing import SequencePacker, bounded_parts
 from effortlens.session import apply_settings
 
 WORDS = ("the of and to in a is that for it as was with be by on not he this are or his from at which but have an had "
@@ -46,3 +48,11 @@ def test_python_gets_long_texts_in_small_batches(spark):
     apply_settings(spark)
     texts = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("x"), F.lit(4000)).alias("text"))
     assert texts.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] < 5 << 20
+
+
+def test_packed_pieces_leave_python_in_small_batches():
+    packer = SequencePacker(1024, 1.0, 0.0, 512)
+    placed = list(packer.add("long", np.arange(5_000_000, dtype="<u4"))) + list(packer.finish())
+    parts = list(bounded_parts(iter(placed)))
+    assert [piece for part in parts for piece in part] == placed
+    assert max(sum(len(ids) for _, _, ids, _, _ in part) for part in parts) < (1 << 18) + 1024
