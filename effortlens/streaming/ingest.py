@@ -49,6 +49,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
             spark.conf.set(key, ROCKSDB)
         except Exception:
             pass
+    # A batch then saves what it changed in the state, not whole state files.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def answer_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1,
