@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortlens.session import ship_package, work_dir
+from effortlens.session import keep_methods_compiled, ship_package, work_dir
 from effortlens.sources.ad_spend import ad_spend_load
 from effortlens.sources.responses import RAW_TYPES, read_responses
 from effortlens.sources.tables import write_parquet
@@ -90,6 +90,7 @@ def typed(name: str, type_name: str) -> Column:
 def read_response_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed answer table from CSV files headed by the export's column names."""
     ship_package(spark)
+    keep_methods_compiled(spark)
     text = read_headed_files(spark, path, list(RAW_TYPES))
     raw = text.select(*[F.col(n) if t == "string" else typed(n, t).alias(n) for n, t in RAW_TYPES.items()])
     return write_parquet(read_responses(raw), work_dir(spark, "responses"))
@@ -98,6 +99,7 @@ def read_response_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_ad_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed ad-spend table from monthly reports with the ad tool's own headings and title lines."""
     ship_package(spark)
+    keep_methods_compiled(spark)
     text = read_headed_files(spark, path, list(AD_HEADINGS))
     raw = text.select(*[F.col(f"`{heading}`").alias(name) for heading, name in AD_HEADINGS.items()])
     return write_parquet(ad_spend_load(raw), work_dir(spark, "ad-spend"))

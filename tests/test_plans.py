@@ -40,6 +40,12 @@ def test_feature_scan_is_pruned_and_deduplicated_in_one_shuffle(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_no_generated_method_is_too_long_to_compile(spark, small):
+    session = spark.newSession()
+    jobs.features(session, small)
+    assert int(session.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_shares_sum_to_one_hundred(spark, small):
     shares = jobs.run_category_shares(spark, small).toPandas()
     assert shares.percent.sum() == pytest.approx(100.0)
