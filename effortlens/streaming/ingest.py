@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from effortlens.operators import features as feat
 from effortlens.sources.responses import read_responses
@@ -51,6 +52,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
             pass
     # A batch then saves what it changed in the state, not whole state files.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Counting rows looks every key up once more before it is written.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def answer_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1,
@@ -92,7 +95,7 @@ def run_feature_ingest(spark: SparkSession, source_dir: str, waves: DataFrame, o
     stream = stream_features(answer_stream(spark, source_dir, files_per_batch, dedupe_delay), wave_list)
     writer = stream.writeStream.format("parquet").option("path", output_dir) \
         .option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer)
+    return _run(spark, writer)
 
 
 def read_feature_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -118,7 +121,7 @@ def run_wave_totals(spark: SparkSession, source_dir: str, waves: DataFrame, outp
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_snapshot) \
         .option("checkpointLocation", checkpoint_dir)
-    return _run(writer)
+    return _run(spark, writer)
 
 
 def read_wave_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -130,9 +133,19 @@ def read_wave_totals(spark: SparkSession, output_dir: str) -> DataFrame:
         (F.col("score_sum") / F.col("responses")).alias("mean_score"))
 
 
-def _run(writer) -> int:
-    """Process everything available now, in as many batches as the source limit gives."""
-    query = writer.trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer: DataStreamWriter) -> int:
+    """Process everything available now, in as many batches as the source limit gives.
+
+    Every batch hands on all its results, so none without data follows: it
+    would read the whole state only to forget old ids, which the next one with data does.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -25,7 +25,7 @@ def run_site_status(spark: SparkSession, source_dir: str, waves: DataFrame, outp
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id:012d}")
 
-    return _run(sites.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir))
+    return _run(spark, sites.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir))
 
 
 def read_site_status(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -85,3 +85,20 @@ def test_site_status_equals_one_pass(spark, files_per_batch, stop_after):
         responses=("response_id", "size"), mean_score=("score", "mean"), last_response_id=("response_id", "last"),
         last_responded_at=("responded_at", "last"), last_score=("score", "last")).reset_index()
     assert_same(site_status.read_site_status(spark, out), want)
+
+
+def test_a_run_ends_with_its_last_answers(spark):
+    """Forgetting old ids takes no batch of its own, and copies in later runs are still caught."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    waves = tables.read_table(spark, data_dir, tables.WAVES)
+    files = _stage(spark, data_dir, landing, 2)
+    before = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    for part in (files[:2], files[2:]):
+        for f in part:
+            f.coalesce(1).write.mode("append").parquet(landing)
+        assert ingest.run_feature_ingest(spark, landing, waves, out, ckpt, dedupe_delay="800 days") == len(part)
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == before
+    batch = feat.build_feature_table(read_responses(tables.read_table(spark, data_dir, tables.RESPONSES)), waves)
+    assert_same(ingest.read_feature_output(spark, out), batch.toPandas())
