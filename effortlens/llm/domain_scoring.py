@@ -8,7 +8,9 @@ looks like the target.
 All words and pairs of the corpus count.  Pairs of the very commonest words
 are counted first, and their counts travel to the tasks that read texts.  Every
 other pair is exchanged once, together with the text it stands in: where all
-its occurrences meet, they are counted and priced at the same time.
+its occurrences meet, they are counted and priced at the same time.  Pairs
+travel in arrays, one for each slice of texts and bucket of pairs, so Spark
+moves and groups a few large rows instead of one for every pair.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from effortlens.llm.frames import stored
-from effortlens.llm.text_arrays import TOKEN_CLASSES, runs, text_slices
+from effortlens.llm.text_arrays import TOKEN_CLASSES, mix, runs, text_slices
 
 # Stands before the first token of a text.
 START = 0
@@ -30,6 +33,10 @@ START = 0
 SMOOTHING = 50.0
 # Each different word and pair is looked up once per slice of texts.
 SLICE_BYTES = 1 << 21
+# A task that prices pairs holds one bucket of about so many at a time.
+PAIRS_PER_BUCKET = 1 << 21
+# What some texts of a slice have lost so far; ``slice`` is the row number of its first text.
+LOSSES = "slice long, row array<long>, tokens array<long>, target array<float>, background array<float>"
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +65,30 @@ class RareWords:
 
     def __init__(self, column: pa.Array):
         found = column.flatten()
-        number, first = np.unique(found.field("number").to_numpy(), return_index=True)
-        self.numbers = number
-        self.singles = np.stack([found.field(c).to_numpy()[first] for c in ("n_target", "n")]).astype(np.float64)
-        keys = found.field("key").to_numpy()[first]
+        self.numbers, first = np.unique(found.field("number").to_numpy(), return_index=True)
+        self.found = found.take(pa.array(first))
+        self.singles = np.stack([self.found.field(c).to_numpy() for c in ("n_target", "n")]).astype(np.float64)
+        keys = self.found.field("key").to_numpy()
         order = np.argsort(keys)
-        self.keys, self.key_numbers = keys[order], number[order]
+        self.keys, self.key_numbers = keys[order], self.numbers[order]
+
+    def among(self, pairs: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The words that occur in each part of some pairs, as a column like the one they came from."""
+        part = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        place, known = find(self.numbers, np.concatenate([pairs >> 32, pairs & 0xFFFFFFFF]))
+        cells = np.unique((np.tile(part, 2) * max(len(self.numbers), 1) + place)[known])
+        ends = np.searchsorted(cells, np.arange(len(starts)) * max(len(self.numbers), 1))
+        return lists(ends, self.found.take(pa.array(cells % max(len(self.numbers), 1))))
+
+
+def lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """A column of arrays, each with the values from its start to the next one's; the last start is the end."""
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values)
+
+
+def elements(column: pa.ChunkedArray) -> np.ndarray:
+    """All elements of a column of arrays, one after the other."""
+    return pc.list_flatten(column).to_numpy()
 
 
 @dataclass
@@ -252,14 +277,14 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int
     table = np.zeros((2, len(counts.common) ** 2))
     table[:, counted["key"].to_numpy(np.int64)] = counted[["n_target", "n"]].to_numpy(np.float64).T
     held_pairs = spark.sparkContext.broadcast(table)
-    # Tasks that price the other pairs hold the occurrences of frequent words only.
-    singles = [] if rare_words is None else ["before_target", "before_n", "word_target", "word_n"]
-    names = ["row", "pair", "times", "target_times", *singles, "target", "background"]
+    buckets = 1 + int(counts.total[1, 0]) // PAIRS_PER_BUCKET
+    loss_names = ["slice", "row", "tokens", "target", "background"]
+    names = ["bucket", "of_target", "pair", "rare", *loss_names]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One record per text with its losses over common pairs, and one for each of its other pairs.
+        """One record per slice with the losses of its texts over common pairs, and one for each bucket of other pairs.
 
-        The pair key of a text's first record is negative and occurs once.
+        Pairs of target texts have records of their own.
         """
         model = held_counts.value
         for rows in batches:
@@ -267,49 +292,61 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int
             rare_words_here = RareWords(rows.column(3))
             for first, data, offsets in text_slices(rows.column(1), SLICE_BYTES):
                 n = len(offsets) - 1
+                here, of_target = row[first:first + n], target[first:first + n]
                 text, pair = model.text_pairs(data, offsets, rare_words_here)
                 cell, common = model.common_cells(pair)
                 cells, place = np.unique(cell[common], return_inverse=True)
                 each = model.losses(held_pairs.value[:, cells], model.occurrences(model.common[cells // len(model.common)]),
                                     model.occurrences(model.common[cells % len(model.common)]))
-                loss = [np.bincount(text[common], side[place], n).astype(np.float32) for side in each]
-                here = row[first:first + n]
-                fields = [here, -1 - here, np.bincount(text[common], minlength=n), np.zeros(n, np.int64),
-                          *[np.zeros(n)] * len(singles), *loss]
-                yield pa.RecordBatch.from_arrays([pa.array(f) for f in fields], names)
-
-                keys, place = np.unique(pair[~common], return_inverse=True)
-                seen, times = np.unique(text[~common] * len(keys) + place, return_counts=True)
-                owner, key = first + seen // max(len(keys), 1), keys[seen % max(len(keys), 1)]
-                of_words = [*model.occurrences(key >> 32, rare_words_here),
-                            *model.occurrences(key & 0xFFFFFFFF, rare_words_here)] if singles else []
-                fields = [row[owner], key, times, times * target[owner], *of_words, *[np.zeros(len(key), np.float32)] * 2]
-                yield pa.RecordBatch.from_arrays([pa.array(f) for f in fields], names)
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the loss of every pair that has none yet, as often as it stands in the text."""
+                lost = [np.bincount(text[common], side[place], n).astype(np.float32) for side in each]
+                slice_fields = (here, np.bincount(text[common], minlength=n), *lost)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(here[:1] % buckets), pa.array([False]), pa.nulls(1, pa.list_(pa.int64())),
+                     rare_words_here.among(pair[:0], np.zeros(2, np.int64)), pa.array(here[:1]),
+                     *(lists(np.array([0, n]), values) for values in slice_fields)], names)
+
+                text, pair = text[~common], pair[~common]
+                part = (mix(pair.view(np.uint64)) % np.uint64(buckets)).astype(np.int64) * 2 + of_target[text]
+                order = np.argsort(part.astype(np.min_scalar_type(2 * buckets)), kind="stable")  # short numbers are sorted faster
+                text, pair = text[order], pair[order]
+                parts, starts = np.unique(part[order], return_index=True)
+                starts = np.append(starts, len(pair))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts // 2), pa.array(parts % 2 == 1), lists(starts, pair), rare_words_here.among(pair, starts),
+                     pa.array(np.full(len(parts), here[0])), lists(starts, here[text]),
+                     *(pa.nulls(len(parts), pa.list_(t)) for t in (pa.int64(), pa.float32(), pa.float32()))], names)
+
+    def price(records: pa.Table) -> pa.Table:
+        """Count the pairs of a bucket and add up their losses for every text they stand in."""
         model = held_counts.value
-        for rows in batches:
-            pair, times, n_target, n, *of_words = (column.to_numpy() for column in rows.columns[1:-2])
-            number = np.maximum(pair, 0)
-            before, word = ((np.stack(of_words[:2]), np.stack(of_words[2:])) if singles else
-                            (model.occurrences(number >> 32), model.occurrences(number & 0xFFFFFFFF)))
-            loss = model.losses(np.stack([n_target, n]), before, word) * times
-            # Rounded, half the bytes are exchanged.
-            sides = [np.where(pair < 0, rows.column(name).to_numpy(), side).astype(np.float32)
-                     for name, side in zip(("target", "background"), loss)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), *map(pa.array, sides)],
-                                             ["row", "times", "target", "background"])
-
-    single_types = "".join(f"{c} double, " for c in singles)
+        priced = records.filter(pc.is_null(records["pair"])).select(loss_names)
+        records = records.filter(pc.is_valid(records["pair"]))
+        if not len(records):
+            return priced
+        lengths = pc.list_value_length(records["pair"]).to_numpy()
+        row, rare_words_here = elements(records["row"]), RareWords(records["rare"].combine_chunks())
+        pair, place = np.unique(elements(records["pair"]), return_inverse=True)
+        in_target = np.repeat(records["of_target"].to_numpy(), lengths)
+        times = np.stack([np.bincount(place[in_target], minlength=len(pair)), np.bincount(place, minlength=len(pair))])
+        losses = model.losses(times, model.occurrences(pair >> 32, rare_words_here),
+                              model.occurrences(pair & 0xFFFFFFFF, rare_words_here))
+        starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))  # pairs of a text stand together
+        ends = np.searchsorted(starts, np.append(0, np.cumsum(lengths)))
+        # Rounded, half the bytes are exchanged.
+        lost = [np.add.reduceat(side[place], starts).astype(np.float32) for side in losses]
+        found = [row[starts], np.diff(np.append(starts, len(row))), *lost]
+        return pa.concat_tables([priced, pa.table([records["slice"], *(lists(ends, v) for v in found)], loss_names)])
+
+    def add_up(records: pa.Table) -> pa.Table:
+        """Number of tokens and losses of every text of a slice."""
+        row, place = np.unique(elements(records["row"]), return_inverse=True)
+        sums = [np.bincount(place, elements(records[c]), len(row)) for c in ("tokens", "target", "background")]
+        return pa.table([row, sums[0].astype(np.int64), *sums[1:]], ["row", "n_tokens", "target_sum", "background_sum"])
+
     pairs = texts.select("row", "text", "target", "rare").mapInArrow(
-        read, f"row long, pair long, times long, target_times long, {single_types}target float, background float")
-    everywhere = Window.partitionBy("pair")
-    priced = (pairs.select("row", "pair", "times", F.sum("target_times").over(everywhere).alias("n_target"),
-                           F.sum("times").over(everywhere).alias("n"), *singles, "target", "background")
-              .mapInArrow(price, "row long, times long, target float, background float"))
-    losses = priced.groupBy("row").agg(F.sum("times").alias("n_tokens"), F.sum("target").alias("target_sum"),
-                                       F.sum("background").alias("background_sum"))
+        read, f"bucket long, of_target boolean, pair array<long>, rare {RareWords.TYPE}, {LOSSES}")
+    losses = (pairs.groupBy("bucket").applyInArrow(price, LOSSES).groupBy("slice")
+              .applyInArrow(add_up, "row long, n_tokens long, target_sum double, background_sum double"))
 
     def per_token(side: str) -> Column:
         return (F.col(f"{side}_sum") / F.greatest("n_tokens", F.lit(1))).alias(f"{side}_loss")

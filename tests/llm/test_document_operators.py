@@ -149,6 +149,19 @@ def test_losses_equal_plain_counting_whether_pairs_are_sent_or_joined(documents)
             assert r["background_loss"] == pytest.approx(plain_loss(text, range(len(texts))))
 
 
+def test_pairs_are_exchanged_in_arrays_and_priced_alike_in_many_buckets(documents, monkeypatch, capsys):
+    docs = documents([sentences(ENGLISH + GERMAN, i) for i in range(40)])
+    target, losses = docs.where("doc_id < 10").select("doc_id"), []
+    for pairs in (1 << 20, 100):
+        monkeypatch.setattr(domain_scoring, "PAIRS_PER_BUCKET", pairs, raising=False)
+        for frequent_words in (1000, 5):
+            got = domain_scoring.score_documents(docs, target, frequent_words, common_words=3)
+            losses.append([x for r in got.orderBy("doc_id").collect() for x in (r["n_tokens"], r["target_loss"], r["background_loss"])])
+    assert len(losses[0]) == 120 and all(other == pytest.approx(losses[0]) for other in losses[1:])
+    got.explain()
+    assert "Window" not in capsys.readouterr().out  # no row and no sorting for every single pair
+
+
 def test_pages_told_apart_by_query_are_no_aliases(spark):
     pages = spark.createDataFrame([
         (1, "https://shop.example/item?id=1", '<link rel="canonical" href="https://bad.example/x">'),
